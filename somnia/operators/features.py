@@ -54,15 +54,22 @@ def category_labels(index: DataFrame, columns: Sequence[str]) -> list[list[str]]
     return [[v for _, v in sorted(by_col[c])] for c in columns]
 
 
-def category_indexer(index: DataFrame, spec: RecordSpec = HEALTH) -> StringIndexerModel:
-    """A ``StringIndexerModel`` with the fitted indices; unseen and null values get ``len(values)``."""
+def category_indexer(index: DataFrame, spec: RecordSpec = HEALTH) -> PipelineModel:
+    """Fitted category indices as one transformer; unseen and null values get ``len(values)``.
+
+    One ``StringIndexerModel`` per column: a multi-column model gives every
+    column the unseen index of its first column, which is wrong whenever the
+    columns have different numbers of values.
+    """
     cols = list(spec.categorical)
     labels = category_labels(index, cols)
-    return StringIndexerModel.from_arrays_of_labels(
-        labels,
-        inputCols=cols,
-        outputCols=[spec.index_column(c) for c in cols],
-        handleInvalid="keep",
+    return PipelineModel(
+        stages=[
+            StringIndexerModel.from_labels(
+                values, inputCol=c, outputCol=spec.index_column(c), handleInvalid="keep"
+            )
+            for c, values in zip(cols, labels)
+        ]
     )
 
 

@@ -87,7 +87,7 @@ def _field_error_sql(field: str) -> str:
         if rule.maximum is not None:
             whens.append(f"WHEN TRY_CAST({t} AS DOUBLE) > {float(rule.maximum)} THEN '{field}:above_max'")
         if rule.step is not None:
-            q = f"(TRY_CAST(TRY_CAST({t} AS DOUBLE) AS DECIMAL(38,18)) * 10)"
+            q = f"(TRY_CAST({t} AS DECIMAL(38,18)) * 10)"
             whens.append(f"WHEN {q} <> floor({q}) THEN '{field}:step'")
     else:
         allowed = ", ".join(f"'{c}'" for c in choices[field])
@@ -98,7 +98,7 @@ def _field_error_sql(field: str) -> str:
 VALIDATE_SUBMISSIONS_SQL = f"""
 WITH e AS (
   SELECT submission_id,
-         list_filter([{', '.join(_field_error_sql(f) for f in HEALTH.form_fields)}], x -> x IS NOT NULL) AS errors
+         list_filter([{', '.join(_field_error_sql(f) for f in HEALTH.form_fields)}], lambda x: x IS NOT NULL) AS errors
   FROM form_submissions)
 SELECT submission_id, errors, len(errors) = 0 AS valid FROM e
 """

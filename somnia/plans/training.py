@@ -18,7 +18,7 @@ from somnia.operators import features as FE
 from somnia.operators import metrics as ME
 from somnia.operators import models as MO
 from somnia.operators.splits import TEST, TRAIN
-from somnia.plans.survey import keyed_trainable, survey
+from somnia.plans.survey import KEYED_SPLIT_SQL, TRAINABLE_ROWS_SQL, keyed_trainable, survey
 from somnia.session import artifact_folder, fresh_folder, path_exists
 from somnia.sources.csv import csv_scan, csv_sink
 from somnia.sources.models import model_load, model_save
@@ -361,3 +361,91 @@ def roc_auc_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         return ME.roc_auc_one_vs_rest(spark, preds, [c for c, _ in HEALTH.label_names])
     finally:
         preds.unpersist()
+
+
+# Reference SQL (DuckDB) for the deterministic jobs above.
+
+_SPLIT_ROWS_SQL = f"""
+SELECT t.*, k.side FROM ({TRAINABLE_ROWS_SQL}) t JOIN ({KEYED_SPLIT_SQL}) k USING (person_id)
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH tr AS (SELECT * FROM ({_SPLIT_ROWS_SQL}) WHERE side = 'train'),
+s AS (SELECT 'gender' AS column_name, gender AS value FROM tr
+      UNION ALL SELECT 'occupation', occupation FROM tr
+      UNION ALL SELECT 'bmi_category', bmi_category FROM tr),
+c AS (SELECT column_name, value, count(*) AS n FROM s WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, n,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) - 1 AS INTEGER) AS idx
+FROM c
+"""
+
+_INDEXED_ROWS_SQL = f"""
+WITH r AS ({_SPLIT_ROWS_SQL}), i AS ({CATEGORY_INDEX_SQL}),
+k AS (SELECT column_name, count(*) AS k FROM i GROUP BY 1)
+SELECT r.*,
+  CAST(coalesce(gi.idx, (SELECT k FROM k WHERE column_name = 'gender')) AS DOUBLE) AS gender_index,
+  CAST(coalesce(oi.idx, (SELECT k FROM k WHERE column_name = 'occupation')) AS DOUBLE) AS occupation_index,
+  CAST(coalesce(bi.idx, (SELECT k FROM k WHERE column_name = 'bmi_category')) AS DOUBLE) AS bmi_index
+FROM r
+LEFT JOIN i gi ON gi.column_name = 'gender' AND gi.value = r.gender
+LEFT JOIN i oi ON oi.column_name = 'occupation' AND oi.value = r.occupation
+LEFT JOIN i bi ON bi.column_name = 'bmi_category' AND bi.value = r.bmi_category
+"""
+
+CATEGORY_INDEX_APPLY_SQL = f"""
+SELECT person_id, gender_index, occupation_index, bmi_index FROM ({_INDEXED_ROWS_SQL}) WHERE side = 'test'
+"""
+
+_F = (
+    "CAST(age AS DOUBLE)", "sleep_duration", "CAST(quality_of_sleep AS DOUBLE)",
+    "CAST(physical_activity_level AS DOUBLE)", "CAST(stress_level AS DOUBLE)", "CAST(heart_rate AS DOUBLE)",
+    "CAST(daily_steps AS DOUBLE)", "gender_index", "occupation_index", "bmi_index",
+)
+
+ASSEMBLED_FEATURES_SQL = f"""
+SELECT person_id, side, {', '.join(f'{e} AS f{i}' for i, e in enumerate(_F))} FROM ({_INDEXED_ROWS_SQL})
+"""
+
+STANDARD_FEATURES_SQL = f"""
+WITH a AS ({ASSEMBLED_FEATURES_SQL}),
+s AS (SELECT {', '.join(f'avg(f{i}) AS mu{i}, stddev_samp(f{i}) AS sd{i}' for i in range(10))} FROM a WHERE side = 'train')
+SELECT person_id, side,
+  {', '.join(f'CASE WHEN sd{i} = 0 OR sd{i} IS NULL THEN 0.0 ELSE (f{i} - mu{i}) / sd{i} END AS z{i}' for i in range(10))}
+FROM a, s
+"""
+
+_MINMAX_STATS = ", ".join(f"min(f{i}) AS lo{i}, max(f{i}) AS hi{i}" for i in range(10))
+
+MINMAX_FEATURES_SQL = f"""
+WITH a AS ({ASSEMBLED_FEATURES_SQL}),
+s AS (SELECT {_MINMAX_STATS} FROM a WHERE side = 'train')
+SELECT person_id, side,
+  {', '.join(f'CASE WHEN hi{i} = lo{i} THEN 0.0 ELSE (f{i} - lo{i}) / (hi{i} - lo{i}) END AS m{i}' for i in range(10))}
+FROM a, s
+"""
+
+NAIVE_BAYES_SQL = f"""
+WITH a AS ({ASSEMBLED_FEATURES_SQL}),
+lab AS (SELECT person_id, label FROM ({TRAINABLE_ROWS_SQL})),
+s AS (SELECT {_MINMAX_STATS} FROM a WHERE side = 'train'),
+m AS (SELECT a.person_id, a.side, lab.label,
+        {', '.join(f'greatest(CASE WHEN hi{i} = lo{i} THEN 0.0 ELSE (f{i} - lo{i}) / (hi{i} - lo{i}) END, 0.0) AS m{i}' for i in range(10))}
+      FROM a JOIN lab USING (person_id), s),
+tr AS (SELECT * FROM m WHERE side = 'train'),
+cls AS (SELECT label AS c, count(*) AS n, {', '.join(f'sum(m{i}) AS s{i}' for i in range(10))} FROM tr GROUP BY 1),
+tot AS (SELECT sum(n) AS total FROM cls),
+th AS (SELECT c, ln(n / total) AS prior,
+        {', '.join(f'ln((s{i} + 1) / ({" + ".join(f"s{j}" for j in range(10))} + 10)) AS t{i}' for i in range(10))}
+       FROM cls, tot),
+sc AS (SELECT m.person_id, m.label, th.c, th.prior + {' + '.join(f'm.m{i} * th.t{i}' for i in range(10))} AS s
+       FROM m, th WHERE m.side = 'test'),
+mx AS (SELECT person_id, max(s) AS top FROM sc GROUP BY 1),
+pr AS (SELECT sc.*, mx.top, exp(sc.s - mx.top) / sum(exp(sc.s - mx.top)) OVER (PARTITION BY sc.person_id) AS p
+       FROM sc JOIN mx USING (person_id))
+SELECT person_id, label, CAST(min(CASE WHEN s = top THEN c END) AS INTEGER) AS prediction,
+  coalesce(max(CASE WHEN c = 0 THEN p END), 0.0) AS p0,
+  coalesce(max(CASE WHEN c = 1 THEN p END), 0.0) AS p1,
+  coalesce(max(CASE WHEN c = 2 THEN p END), 0.0) AS p2
+FROM pr GROUP BY person_id, label
+"""
