@@ -48,7 +48,26 @@ def decode_record(
     """
     fields = list(fields)
     parsed = F.from_json(value.cast("string"), wire_schema(fields, spec), {"mode": "PERMISSIVE"})
-    return [parsed.getField(spec.wire(name)).alias(name) for name, _ in fields]
+    out = []
+    for name, dtype in fields:
+        c = parsed.getField(spec.wire(name))
+        if isinstance(dtype, T.StringType):
+            c = written_number_text(c)
+        out.append(c.alias(name))
+    return out
+
+
+# Spark's JSON reader renders the bare tokens NaN and Infinity in a string
+# field as quoted text; these are their written forms.
+_NON_FINITE_TEXT = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity", '"+Infinity"': "+Infinity"}
+
+
+def written_number_text(col: Column) -> Column:
+    """A decoded string field with non-finite number tokens as written (NaN, not "NaN")."""
+    expr = None
+    for quoted, text in _NON_FINITE_TEXT.items():
+        expr = (F.when if expr is None else expr.when)(col == F.lit(quoted), F.lit(text))
+    return expr.otherwise(col)
 
 
 def encode_record(columns: Iterable[str], spec: RecordSpec = HEALTH) -> Column:
