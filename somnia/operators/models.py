@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -103,11 +104,37 @@ def max_bins_for(index: DataFrame, floor: int = 32) -> int:
     return max(floor, int(row["m"] or 0) + 1)
 
 
+# Training rows per partition of an iterative fit's input (about 100 MB of
+# feature rows).  Each iteration runs one task per partition, so a small
+# input in many partitions pays task overhead on every iteration.
+ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """The fit input in ``ceil(rows / rows_per_partition)`` partitions, persisted.
+
+    Shrinking uses ``coalesce`` (no shuffle); growing uses ``repartition``.
+    The caller unpersists it after the fit.
+    """
+    n = df.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(target) if current > target else df.repartition(target)
+    return sized.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_pipeline(train: DataFrame, index: DataFrame, estimator, scaling: str = "standard", spec: RecordSpec = HEALTH) -> PipelineModel:
-    """Fit feature stages on ``train`` and the estimator on their output, as one unit."""
+    """Fit feature stages on ``train`` and the estimator on their output, as one unit.
+
+    The prepared input is sized to its volume and persisted for the
+    iterations of the fit, then released.
+    """
     stages, _ = feature_stages(train, index, scaling, spec)
-    prepared = PipelineModel(stages=stages).transform(train)
-    model = Pipeline(stages=[estimator]).fit(prepared)
+    prepared = sized_for_fit(PipelineModel(stages=stages).transform(train))
+    try:
+        model = Pipeline(stages=[estimator]).fit(prepared)
+    finally:
+        prepared.unpersist()
     return PipelineModel(stages=stages + list(model.stages))
 
 

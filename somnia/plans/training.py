@@ -151,7 +151,11 @@ def logistic_auto_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     stages, vec = FE.feature_stages(train_side(rows), fitted_index(rows), "standard")
     feats = PipelineModel(stages=stages).transform(rows.where(F.col("label").isin(1, 2)))
     feats = feats.withColumn("label", F.col("label") - 1).withColumn("code", F.col("label") + 1)
-    lr = MO.logistic_binomial(features=vec, max_iter=20).fit(train_side(feats))
+    fit_input = MO.sized_for_fit(train_side(feats))
+    try:
+        lr = MO.logistic_binomial(features=vec, max_iter=20).fit(fit_input)
+    finally:
+        fit_input.unpersist()
     scored = lr.transform(test_side(feats))
     p2 = F.get(vector_to_array(F.col("probability")), 1)
     return scored.select(
