@@ -50,7 +50,9 @@ def submit_form_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A submission is accepted when it breaks no rule and every value fits its
     type; accepted rows carry the message to publish, rejected rows keep
-    their errors.
+    their errors.  A rule-abiding value too large for its type (an age of
+    99999999999) is reported as ``<field>:out_of_range``, so every rejected
+    row lists at least one error.
     """
     validated = validated_submissions(spark, data_dir)
     typed = validated.select("submission_id", "errors", "valid", *SU.typed_fields(HEALTH))
@@ -59,12 +61,16 @@ def submit_form_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         cond = F.col(field).isNotNull()
         fits = cond if fits is None else fits & cond
     accepted = F.col("valid") & fits
+    overflow = F.array_compact(
+        F.array(*[F.when(F.col(f).isNull(), F.lit(f"{f}:out_of_range")) for f, _ in HEALTH.form_numbers])
+    )
+    errors = F.when(F.col("valid"), overflow).otherwise(F.col("errors"))
     typed = typed.withColumn("sleep_disorder_index", F.lit(0).cast("int"))
     return typed.select(
         "submission_id",
         accepted.alias("accepted"),
         F.when(accepted, encode_record(INTAKE_FIELDS, HEALTH)).alias("message"),
-        F.when(accepted, F.array().cast("array<string>")).otherwise(F.col("errors")).alias("errors"),
+        F.when(accepted, F.array().cast("array<string>")).otherwise(errors).alias("errors"),
     )
 
 

@@ -11,6 +11,8 @@ record exactly once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from somnia.sources.csv import csv_scan, csv_sink
 from somnia.spec import HEALTH
 
 STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+ROWS_PER_FILE = 1_000_000
 
 # Header names of the prediction files, in column order.
 REPORT_HEADER = (
@@ -80,14 +83,16 @@ def start_scoring(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            # One output file per ROWS_PER_FILE records, not one per state partition.
+            files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
             stamp = utc_text(F.col("batch_time"), STAMP_FORMAT)
             report = score_decoded(batch, model, stamp)
             csv_sink(
-                report.select(*[F.col(c).alias(h) for c, h in REPORT_HEADER]),
+                report.select(*[F.col(c).alias(h) for c, h in REPORT_HEADER]).coalesce(files),
                 f"{sink}/predictions/batch={batch_id}",
             )
             rejects = MS.rejects(batch).withColumn("missing", F.concat_ws(";", "missing"))
-            csv_sink(rejects, f"{sink}/rejects/batch={batch_id}")
+            csv_sink(rejects.coalesce(files), f"{sink}/rejects/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -152,3 +152,39 @@ def test_upsert_stream_keeps_latest_per_person(spark):
     run_available(upsert.start_upsert(folder_stream(spark, landing, PREDICTION_ROWS_SCHEMA), files, table, ckpt))
     got = {r.person_id: (r.file_path, r.predicted_disorder_name) for r in upsert.read_latest(spark, table).collect()}
     assert got == {7: ("f2", "new"), 8: ("f2", "b8"), 9: ("f1", "b9")}
+
+
+def test_prediction_folder_reader(spark):
+    import os
+    import time
+
+    from somnia.operators import results as R
+    from somnia.sources.predictions import read_prediction_folder
+
+    root = tempfile.mkdtemp(prefix="pred-", dir=spark.conf.get("spark.checkpoint.dir"))
+    os.makedirs(f"{root}/p/sub")
+    header = "Person ID,Sleep Disorder Index,Original Disorder Name,Predicted Disorder Index,Predicted Disorder Name,timestamp"
+    files = {
+        "p/a.csv": header + "\r\n7,0,No Disorder,1,Sleep Apnea,t1\r\n8,1,Sleep Apnea,1,\"Sleep Apnea\",t1\r\n",
+        "p/sub/b.csv": header + "\n7.9,2,Insomnia,2,Insomnia,t2\n",
+        "p/legacy.csv": "Person ID,Prediction,timestamp\n7,2,t0\n",
+        "p/header_only.csv": header + "\n",
+        "p/empty.csv": "",
+        "p/notes.txt": "ignored",
+    }
+    for i, (name, text) in enumerate(files.items()):
+        with open(f"{root}/{name}", "w", newline="") as fh:
+            fh.write(text)
+        stamp = time.time() - 100 + i
+        os.utime(f"{root}/{name}", (stamp, stamp))
+    f, r = read_prediction_folder(spark, f"{root}/p", root=root)
+    headers = {x.file_path: x.header for x in f.collect()}
+    # An empty file has no header and no rows; it may be listed with an empty header or not at all.
+    assert set(headers) - {"p/empty.csv"} == {"p/a.csv", "p/sub/b.csv", "p/legacy.csv", "p/header_only.csv"}
+    assert headers.get("p/empty.csv", "") == ""
+    rows = {(x.file_path, x.line_no): x for x in r.collect()}
+    assert rows[("p/a.csv", 2)].predicted_disorder_name == "Sleep Apnea"
+    assert rows[("p/legacy.csv", 1)].predicted_disorder_name is None and rows[("p/legacy.csv", 1)].person_id == "7"
+    usable = R.usable_rows(f, r).withColumn("id", R.coerce_id(F.col("person_id")))
+    latest = {x.id: (x.file_path, x.line_no) for x in R.latest_per_key(usable, "id", ["modified_at", "file_path", "line_no"], []).collect()}
+    assert latest == {7: ("p/sub/b.csv", 1), 8: ("p/a.csv", 2)}

@@ -137,3 +137,14 @@ def test_failed_cast_rejects_whole_submission(spark):
     assert [r.submission_id for r in got] == [0]
     assert got[0].age == 41 and got[0].sleep_duration == 7.1 and got[0].sleep_disorder_index == 0
     assert sorted(r.submission_id for r in rejects.collect()) == [1, 2]
+
+
+def test_submit_reports_overflow(spark, monkeypatch):
+    from somnia.plans import forms as FP
+
+    rows = [GOOD, with_field("age", "99999999999"), with_field("age", "x")]
+    monkeypatch.setattr(FP, "read_table", lambda s, d, n: form(spark, rows))
+    out = {r.submission_id: r for r in FP.submit_form_messages(spark, "unused").collect()}
+    assert out[0].accepted and json.loads(out[0].message)["Age"] == 41
+    assert not out[1].accepted and list(out[1].errors) == ["age:out_of_range"]
+    assert not out[2].accepted and list(out[2].errors) == ["age:not_number"]
