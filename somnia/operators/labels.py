@@ -59,8 +59,12 @@ def encode_labels_first_seen(df: DataFrame, spec: RecordSpec = HEALTH) -> DataFr
 
 
 def distinct_subjects(df: DataFrame, spec: RecordSpec = HEALTH) -> DataFrame:
-    """One row per key; repeated rows of a key are identical copies."""
-    return df.dropDuplicates([spec.key])
+    """One row per key, for tables whose rows sharing a key are identical copies.
+
+    Whole-row ``distinct`` gives the same rows as de-duplicating on the key
+    and runs as a hash aggregation with map-side combining.
+    """
+    return df.distinct()
 
 
 def trainable_rows(survey: DataFrame, spec: RecordSpec = HEALTH) -> DataFrame:

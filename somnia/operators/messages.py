@@ -22,6 +22,23 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     return topic.select(*MESSAGE_KEY, *decode_record(F.col("value"), INTAKE_TYPES))
 
 
+def decode_distinct(topic: DataFrame) -> DataFrame:
+    """Decoded records, one per ``(partition, offset)``.
+
+    Archived copies of a record are identical rows, so decoding before
+    de-duplicating gives the same rows while the shuffle carries the typed
+    fields instead of the raw JSON values (which run to kilobytes), and
+    whole-row ``distinct`` runs as a hash aggregation with map-side
+    combining.
+    """
+    return decode_messages(topic).distinct()
+
+
+def decode_distinct_stream(topic: DataFrame) -> DataFrame:
+    """``decode_distinct`` for a stream: stateful de-duplication on ``(partition, offset)``."""
+    return distinct_records(decode_messages(topic))
+
+
 def scorable_condition(spec: RecordSpec = HEALTH) -> Column:
     """Every numeric feature present and not NaN."""
     ok = None

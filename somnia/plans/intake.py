@@ -34,7 +34,7 @@ SURVEY_WIRE_ORDER = (
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = read_table(spark, data_dir, "topic_messages").select("partition", "offset", "value")
-    return MS.decode_messages(MS.distinct_records(topic))
+    return MS.decode_distinct(topic)
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

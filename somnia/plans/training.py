@@ -299,7 +299,7 @@ def scorable_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in HEALTH.numeric:
         cond = ~is_missing_number(F.col(name))
         ok = cond if ok is None else ok & cond
-    return s.where(ok).dropDuplicates(["person_id"])
+    return s.where(ok).distinct()
 
 
 def batch_score_survey(spark: SparkSession, data_dir: str) -> DataFrame:

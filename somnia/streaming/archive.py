@@ -17,8 +17,7 @@ from somnia.operators import messages as MS
 
 def archive_stream(topic: DataFrame) -> DataFrame:
     """The decoding plan of a topic stream: distinct records, twelve typed fields."""
-    distinct = topic.select("partition", "offset", "value").dropDuplicates(list(MS.MESSAGE_KEY))
-    return MS.decode_messages(distinct)
+    return MS.decode_distinct_stream(topic.select("partition", "offset", "value"))
 
 
 def start_archive(topic: DataFrame, sink: str, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"):

@@ -45,8 +45,7 @@ REPORT_SCHEMA = (
 
 
 def decoded_stream(topic: DataFrame) -> DataFrame:
-    distinct = topic.select("partition", "offset", "value").dropDuplicates(list(MS.MESSAGE_KEY))
-    return MS.decode_messages(distinct)
+    return MS.decode_distinct_stream(topic.select("partition", "offset", "value"))
 
 
 def report_rows(scored: DataFrame, stamp) -> DataFrame:

@@ -89,3 +89,8 @@ def assert_same_rows(spark_df, duck_con, sql: str):
     want = rows_of(rel.fetchall())
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+@pytest.fixture(scope="session")
+def same_rows():
+    return assert_same_rows

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
 from somnia.plans import forms, logs, survey, training
 
 CASES = [
@@ -49,5 +48,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, duck, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir), duck, sql)
+def test_job_matches_reference_sql(spark, duck, small_dir, same_rows, job, sql):
+    same_rows(job(spark, small_dir), duck, sql)
