@@ -2,20 +2,22 @@
 
 Arriving rows of usable prediction files (a stream-static join with the file
 list) get their coerced person id; each micro-batch is reduced to one row per
-person (a partial/final aggregation, so a heavy person never lands whole in
+person (map-side partial aggregation, so a heavy person never lands whole in
 one task) and merged into the keyed table: a stored row is replaced when the
 arriving row's ``(modified_at, file_path, line_no)`` is larger, so arrival
-order does not matter.  Batch ``b`` writes table version ``v=<b>`` (with
-overwrite, so a replayed batch rewrites its own version) and then points the
-``_head`` marker at it; readers follow the marker.
-
-Each merge rewrites the table, so its cost grows with the number of persons;
-a table format with MERGE support (Delta Lake, Iceberg) avoids that.
+order does not matter.
+
+The table is split into hash buckets of the person id.  Batch ``b`` rewrites
+only the buckets it touches, into ``v=<b>/bucket=<k>`` (with overwrite, so a
+replayed batch rewrites its own output), then appends a manifest
+``_heads/h=<b>`` mapping every bucket to its current version.  Manifests are
+never overwritten, so a crash at any point leaves the previous state
+readable, and a batch always merges from the newest manifest before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.operators import results as R
@@ -40,49 +42,61 @@ def latest_of(rows: DataFrame) -> DataFrame:
     return latest.select(F.col("id").alias("person_id"), *[c for c in TABLE_COLUMNS if c != "person_id"])
 
 
-def committed_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The newest committed version (below ``before`` when given), or None.
+BUCKETS = 64
 
-    Every merge appends its own marker ``_heads/h=<b>`` after writing
-    version ``v=<b>``; markers are never overwritten, so a crash at any
-    point leaves the previous committed version readable.
-    """
+
+def bucket_of(person: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(person), F.lit(buckets)).cast("int")
+
+
+def committed_manifest(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """Bucket -> version of the newest manifest (below ``before`` when given); at most one row per bucket."""
     from somnia.session import path_exists
 
     if not path_exists(spark, f"{table}/_heads"):
-        return None
-    heads = spark.read.schema("version long").parquet(f"{table}/_heads")
+        return {}
+    heads = spark.read.schema("bucket int, version long, h long").parquet(f"{table}/_heads")
     if before is not None:
-        heads = heads.where(F.col("version") < before)
-    row = heads.agg(F.max("version").alias("v")).first()
-    return None if row["v"] is None else int(row["v"])
+        heads = heads.where(F.col("h") < before)
+    newest = heads.agg(F.max("h").alias("h")).first()["h"]
+    if newest is None:
+        return {}
+    return {r["bucket"]: r["version"] for r in heads.where(F.col("h") == newest).collect()}
 
 
-def read_table_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    version = committed_version(spark, table, before)
-    if version is None:
+def read_buckets(spark: SparkSession, table: str, manifest: dict[int, int], buckets=None) -> DataFrame | None:
+    """The stored rows of the given buckets (all by default), or None when there are none."""
+    chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
+    if not chosen:
         return None
-    return spark.read.parquet(f"{table}/v={version}")
-
-
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the newest version committed before it, as version ``batch_id``.
-
-    A replayed batch starts from the same earlier version and rewrites the
-    same output, so replays are harmless.
-    """
-    arriving = latest_of(batch)
-    stored = read_table_version(spark, table, before=batch_id)
-    if stored is not None:
-        both = stored.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:]).unionByName(
-            arriving.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:])
-        )
-        merged = latest_of(both)
-    else:
-        merged = arriving
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    marker = spark.createDataFrame([(batch_id,)], "version long").coalesce(1)
-    marker.write.mode("overwrite").parquet(f"{table}/_heads/h={batch_id}")
+    paths = [f"{table}/v={manifest[b]}/bucket={b}" for b in chosen]
+    return spark.read.parquet(*paths)
+
+
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Merge one micro-batch into the buckets it touches, as version ``batch_id``."""
+    arriving = latest_of(batch).withColumn("bucket", bucket_of(F.col("person_id"), buckets)).persist()
+    try:
+        touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        manifest = committed_manifest(spark, table, before=batch_id)
+        stored = read_buckets(spark, table, manifest, touched)
+        if stored is not None:
+            both = stored.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:]).unionByName(
+                arriving.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:])
+            )
+            merged = latest_of(both).withColumn("bucket", bucket_of(F.col("person_id"), buckets))
+        else:
+            merged = arriving
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
+        updated = dict(manifest)
+        updated.update({b: batch_id for b in touched})
+        rows = [(b, v, batch_id) for b, v in sorted(updated.items())]
+        marker = spark.createDataFrame(rows, "bucket int, version long, h long").coalesce(1)
+        marker.write.mode("overwrite").parquet(f"{table}/_heads/h={batch_id}")
+    finally:
+        arriving.unpersist()
 
 
 def start_upsert(
@@ -92,13 +106,17 @@ def start_upsert(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "5 seconds",
+    buckets: int = BUCKETS,
 ):
-    """Start merging arriving prediction rows into the keyed table at ``table``."""
+    """Start merging arriving prediction rows into the keyed table at ``table``.
+
+    ``buckets`` must stay the same for the life of a table.
+    """
     keyed = keyed_rows(rows_stream, files)
     spark = rows_stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, batch, batch_id)
+        merge_batch(spark, table, batch, batch_id, buckets)
 
     writer = keyed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -107,7 +125,7 @@ def start_upsert(
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The keyed table as of its last committed merge."""
-    df = read_table_version(spark, table)
+    df = read_buckets(spark, table, committed_manifest(spark, table))
     if df is None:
         raise FileNotFoundError(f"no committed version under {table}")
     return df.select(*TABLE_COLUMNS)

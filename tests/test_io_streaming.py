@@ -188,3 +188,24 @@ def test_prediction_folder_reader(spark):
     usable = R.usable_rows(f, r).withColumn("id", R.coerce_id(F.col("person_id")))
     latest = {x.id: (x.file_path, x.line_no) for x in R.latest_per_key(usable, "id", ["modified_at", "file_path", "line_no"], []).collect()}
     assert latest == {7: ("p/sub/b.csv", 1), 8: ("p/a.csv", 2)}
+
+
+def test_upsert_merge_replays_and_touches_only_its_buckets(spark):
+    import glob
+
+    header = "Person ID,Sleep Disorder Index,Original Disorder Name,Predicted Disorder Index,Predicted Disorder Name,timestamp"
+    files = spark.createDataFrame([("f1", dt.datetime(2026, 3, 1), header), ("f2", dt.datetime(2026, 3, 2), header)],
+                                  "file_path string, modified_at timestamp, header string")
+
+    def keyed(data):
+        rows = spark.createDataFrame([(f, n, p, None, None, "0", name, "s") for f, n, p, name in data], PREDICTION_ROWS_SCHEMA)
+        return upsert.keyed_rows(rows, files)
+
+    table = tempfile.mkdtemp(prefix="ups-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"
+    upsert.merge_batch(spark, table, keyed([("f1", i, str(i), f"a{i}") for i in range(1, 200)]), 0, buckets=8)
+    upsert.merge_batch(spark, table, keyed([("f2", 1, "5", "new5")]), 1, buckets=8)
+    # Replaying batch 1 (after a failure) gives the same table.
+    upsert.merge_batch(spark, table, keyed([("f2", 1, "5", "new5")]), 1, buckets=8)
+    got = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
+    assert len(got) == 199 and got[5] == "new5" and got[6] == "a6"
+    assert len(glob.glob(f"{table}/v=1/bucket=*")) == 1
