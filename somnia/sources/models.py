@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import SparkSession
 
 
 def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> None:
@@ -16,3 +18,13 @@ def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> None
 def model_load(path: str) -> PipelineModel:
     """Load a pipeline saved by ``model_save`` from its folder alone."""
     return PipelineModel.load(path)
+
+
+def model_load_stages(spark: SparkSession, *paths: str) -> PipelineModel:
+    """Compose stages saved in separate folders (indexers, scaler, classifier, ...) into one pipeline.
+
+    Each folder's metadata names the stage's class, so any saved Spark ML
+    transformer or model can be given, in the order it should run.
+    """
+    stages = [DefaultParamsReader.loadParamsInstance(p, spark.sparkContext) for p in paths]
+    return PipelineModel(stages=stages)

@@ -75,9 +75,15 @@ def start_scoring(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "5 seconds",
+    at: str | None = None,
 ):
-    """Start the scoring stream; predictions go to ``sink/predictions``, rejects to ``sink/rejects``."""
-    decoded = decoded_stream(topic).withColumn("batch_time", F.current_timestamp())
+    """Start the scoring stream; predictions go to ``sink/predictions``, rejects to ``sink/rejects``.
+
+    Each report row is stamped with its micro-batch's start time, or with
+    the fixed ISO-8601 text ``at`` when given.
+    """
+    batch_time = F.lit(at).cast("timestamp") if at else F.current_timestamp()
+    decoded = decoded_stream(topic).withColumn("batch_time", batch_time)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

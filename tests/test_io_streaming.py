@@ -209,3 +209,21 @@ def test_upsert_merge_replays_and_touches_only_its_buckets(spark):
     got = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
     assert len(got) == 199 and got[5] == "new5" and got[6] == "a6"
     assert len(glob.glob(f"{table}/v=1/bucket=*")) == 1
+
+
+def test_stages_saved_apart_load_as_one_pipeline(spark):
+    train = spark.createDataFrame([("Male", "Nurse", "Normal", 1.0), ("Female", "Doctor", "Obese", 2.0)] * 5,
+                                  "gender string, occupation string, bmi_category string, age double")
+    index = FE.category_frequency_index(train, HEALTH.categorical)
+    indexers = FE.category_indexer(index).stages
+    root = tempfile.mkdtemp(prefix="stages-", dir=spark.conf.get("spark.checkpoint.dir"))
+    paths = []
+    for i, stage in enumerate(indexers):
+        stage.write().save(f"{root}/s{i}")
+        paths.append(f"{root}/s{i}")
+    from somnia.sources.models import model_load_stages
+
+    loaded = model_load_stages(spark, *paths)
+    a = FE.category_indexer(index).transform(train).collect()
+    b = loaded.transform(train).collect()
+    assert a == b
