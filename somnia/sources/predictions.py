@@ -55,17 +55,22 @@ def read_prediction_folder(spark: SparkSession, path: str, root: str | None = No
         F.coalesce(F.get(F.col("lines"), 0), F.lit("")).alias("header"),
     )
     csv_schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-    exploded = with_lines.select(
-        "file_path",
-        F.split(F.coalesce(F.get(F.col("lines"), 0), F.lit("")), ",").alias("names"),
-        F.posexplode(F.slice(F.col("lines"), 2, 1 << 30)).alias("pos", "line"),
-    ).where(F.col("line") != "")
-    parsed = exploded.select(
-        "file_path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "names",
-        F.from_csv(F.col("line"), csv_schema, {"escape": '"'}).alias("cells"),
+    # The header names are computed before the explode, so the file's line
+    # array feeds the generator only and is not carried along each line.
+    with_names = with_lines.select(
+        "file_path", "lines", F.split(F.coalesce(F.get(F.col("lines"), 0), F.lit("")), ",").alias("names")
+    )
+    # Each line is parsed inside the generator, so later steps read the
+    # parsed cells as a column instead of re-parsing the line for every use.
+    parse = F.transform(
+        F.slice(F.col("lines"), 2, 1 << 30),
+        lambda line, i: F.struct(
+            (i + 1).cast("int").alias("line_no"),
+            line.alias("line"),
+            F.from_csv(line, csv_schema, {"escape": '"'}).alias("cells"),
+        ),
     )
+    parsed = with_names.select("file_path", "names", F.inline(parse)).where(F.col("line") != "")
     cells = F.array(*[F.col(f"cells.c{i}") for i in range(MAX_COLUMNS)])
     rows = parsed.select(
         "file_path",
