@@ -95,3 +95,34 @@ def survey_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = replayed_survey(spark, data_dir)
     return msgs.select(*decode_record(F.col("value"), SURVEY_RECORD_TYPES, HEALTH))
 
+
+
+def score_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scorable archived record scored in one batch by the saved logistic pipeline.
+
+    The same report rows the scoring stream appends, stamped with the job's
+    start time; the stream's output over the same records must equal it.
+    """
+    from somnia.functions.text import utc_text
+    from somnia.plans.training import saved_logistic_model
+    from somnia.streaming.scoring import STAMP_FORMAT, score_decoded
+
+    model = saved_logistic_model(spark, data_dir)
+    stamp = utc_text(F.current_timestamp(), STAMP_FORMAT)
+    return score_decoded(decoded_messages(spark, data_dir), model, stamp)
+
+
+def message_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected intake records per reason and missing feature.
+
+    An unparsable record counts once under feature ``(all)``; an incomplete
+    one counts once under each feature it lacks.  One grouped count over the
+    rejects.
+    """
+    rej = MS.rejects(decoded_messages(spark, data_dir))
+    features = F.when(F.col("reason") == "unparsable", F.array(F.lit("(all)"))).otherwise(F.col("missing"))
+    return (
+        rej.select("reason", F.explode(features).alias("feature"))
+        .groupBy("reason", "feature")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
