@@ -14,10 +14,13 @@ back to the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
+from typing import TypeVar
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -36,6 +39,8 @@ from somnia.spec import HEALTH, RecordSpec
 LABEL = "label"
 SEED = 42
 
+T = TypeVar("T")
+
 
 def logistic_multinomial(features: str = SCALED, max_iter: int = 50) -> LogisticRegression:
     """Softmax regression with intercepts and no regularisation."""
@@ -123,19 +128,49 @@ def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
     return sized.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def fit_pipeline(train: DataFrame, index: DataFrame, estimator, scaling: str = "standard", spec: RecordSpec = HEALTH) -> PipelineModel:
-    """Fit feature stages on ``train`` and the estimator on their output, as one unit.
+def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_workers: int | None = None) -> dict[str, T]:
+    """Run independent driver-side tasks (each submitting its own Spark jobs) at once.
+
+    Iterative fits spend most of each iteration on small jobs and driver
+    round trips, which leaves executors idle; running several fits at once
+    keeps them busy.  Threads inherit the caller's local properties (job
+    group, scheduler pool).  The first failure is raised after every task
+    has ended.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(task)) for name, task in tasks.items()}
+        wait(list(futures.values()))
+    return {name: fut.result() for name, fut in futures.items()}
+
+
+def fit_pipelines(
+    train: DataFrame,
+    index: DataFrame,
+    estimators: Mapping[str, object],
+    scaling: str = "standard",
+    spec: RecordSpec = HEALTH,
+) -> dict[str, PipelineModel]:
+    """Fit feature stages on ``train`` once, then every estimator on their output, concurrently.
 
-    The prepared input is sized to its volume and persisted for the
-    iterations of the fit, then released.
+    The prepared input is sized to its volume and persisted once for all
+    the fits (one copy shared by every estimator, not one per model), then
+    released.  Each result is a ``PipelineModel`` of the feature stages and
+    that estimator's model, saved and applied as one unit.
     """
     stages, _ = feature_stages(train, index, scaling, spec)
     prepared = sized_for_fit(PipelineModel(stages=stages).transform(train))
     try:
-        model = Pipeline(stages=[estimator]).fit(prepared)
+        fitted = run_concurrently({name: partial(est.fit, prepared) for name, est in estimators.items()})
     finally:
         prepared.unpersist()
-    return PipelineModel(stages=stages + list(model.stages))
+    return {name: PipelineModel(stages=stages + [model]) for name, model in fitted.items()}
+
+
+def fit_pipeline(train: DataFrame, index: DataFrame, estimator, scaling: str = "standard", spec: RecordSpec = HEALTH) -> PipelineModel:
+    """Fit feature stages on ``train`` and the estimator on their output, as one unit."""
+    return fit_pipelines(train, index, {"model": estimator}, scaling, spec)["model"]
 
 
 # -- naive Bayes in closed form ------------------------------------------------

@@ -205,6 +205,39 @@ def report_path(spark: SparkSession, data_dir: str) -> str:
     return artifact_folder(spark, data_dir, "model-metrics")
 
 
+def fit_all_models(rows: DataFrame, index: DataFrame, gbt_rounds: int = 100) -> dict[str, PipelineModel]:
+    """The five model families fitted on the train side, keyed by report name.
+
+    Logistic regression, random forest and GBT share one persisted copy of
+    the standardised train features; the SVM fits on min-max features and
+    naive Bayes is one aggregation.  The three groups, and the models within
+    the first, are fitted at the same time.
+    """
+    train = train_side(rows)
+    bins = MO.max_bins_for(index)
+    n_train = train.count()
+    groups = MO.run_concurrently(
+        {
+            "standard": lambda: MO.fit_pipelines(
+                train,
+                index,
+                {
+                    MODEL_NAMES[0]: MO.logistic_multinomial(),
+                    MODEL_NAMES[1]: MO.random_forest(max_bins=bins),
+                    MODEL_NAMES[2]: MO.gbt_one_vs_rest(max_iter=gbt_rounds, max_bins=bins),
+                },
+                "standard",
+            ),
+            "minmax": lambda: MO.fit_pipelines(
+                train, index, {MODEL_NAMES[3]: MO.linear_svm_one_vs_rest(n_train, c=1.0)}, "minmax"
+            ),
+            "closed_form": lambda: {MODEL_NAMES[4]: fit_naive_bayes(rows, index)},
+        }
+    )
+    fitted = {name: model for group in groups.values() for name, model in group.items()}
+    return {name: fitted[name] for name in MODEL_NAMES}
+
+
 def train_and_compare(spark: SparkSession, data_dir: str, model_dir: str, report_dir: str, gbt_rounds: int = 100) -> DataFrame:
     """Fit the five model families on the train side and score them on the test side.
 
@@ -217,13 +250,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, model_dir: str, report
     rows = split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         index = fitted_index(rows).persist(StorageLevel.MEMORY_AND_DISK)
-        models = {
-            MODEL_NAMES[0]: fit_logistic(rows, index),
-            MODEL_NAMES[1]: fit_random_forest(rows, index),
-            MODEL_NAMES[2]: fit_gbt(rows, index, gbt_rounds),
-            MODEL_NAMES[3]: fit_svm(rows, index),
-            MODEL_NAMES[4]: fit_naive_bayes(rows, index),
-        }
+        models = fit_all_models(rows, index, gbt_rounds)
         test = test_side(rows)
         stacked = None
         for name, model in models.items():

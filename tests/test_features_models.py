@@ -112,3 +112,40 @@ def test_models_learn_a_separable_table(spark):
     for model in fits:
         acc = model.transform(test).select((F.col("prediction").cast("int") == F.col("label")).cast("int").alias("ok")).agg(F.avg("ok")).first()[0]
         assert acc > 0.5, (model.stages[-1], acc)
+
+
+def test_shared_concurrent_fits_equal_separate_fits(spark):
+    df = subject_rows(spark)
+    train = df.where("side = 'train'")
+    test = df.where("side = 'test'")
+    index = FE.category_frequency_index(train, HEALTH.categorical)
+    bins = MO.max_bins_for(index)
+
+    def estimators():
+        return {
+            "lr": MO.logistic_multinomial(),
+            "rf": MO.random_forest(num_trees=10, max_bins=bins),
+            "gbt": MO.gbt_one_vs_rest(max_iter=3, max_bins=bins),
+        }
+
+    shared = MO.fit_pipelines(train, index, estimators(), "standard")
+    for name, est in estimators().items():
+        alone = MO.fit_pipeline(train, index, est, "standard")
+        a = shared[name].transform(test).select("person_id", "prediction").orderBy("person_id").collect()
+        b = alone.transform(test).select("person_id", "prediction").orderBy("person_id").collect()
+        assert a == b, name
+
+
+def test_run_concurrently_returns_every_result_and_raises_failures():
+    out = MO.run_concurrently({"a": lambda: 1, "b": lambda: 2, "c": lambda: 3})
+    assert out == {"a": 1, "b": 2, "c": 3}
+
+    def boom():
+        raise ValueError("fit failed")
+
+    try:
+        MO.run_concurrently({"a": lambda: 1, "b": boom})
+    except ValueError as exc:
+        assert "fit failed" in str(exc)
+    else:
+        raise AssertionError("the failure was swallowed")
