@@ -30,7 +30,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.operators.features import SCALED, feature_stages
@@ -128,7 +128,9 @@ def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
     return sized.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_workers: int | None = None) -> dict[str, T]:
+def run_concurrently(
+    tasks: Mapping[str, Callable[[], T]], spark: SparkSession | None = None, max_workers: int | None = None
+) -> dict[str, T]:
     """Run independent driver-side tasks (each submitting its own Spark jobs) at once.
 
     Iterative fits spend most of each iteration on small jobs and driver
@@ -139,8 +141,10 @@ def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_workers: int | No
     """
     if len(tasks) <= 1:
         return {name: task() for name, task in tasks.items()}
+    session = spark or SparkSession.getActiveSession()
+    inherit = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(task)) for name, task in tasks.items()}
+        futures = {name: pool.submit(inherit(task)) for name, task in tasks.items()}
         wait(list(futures.values()))
     return {name: fut.result() for name, fut in futures.items()}
 
@@ -162,7 +166,9 @@ def fit_pipelines(
     stages, _ = feature_stages(train, index, scaling, spec)
     prepared = sized_for_fit(PipelineModel(stages=stages).transform(train))
     try:
-        fitted = run_concurrently({name: partial(est.fit, prepared) for name, est in estimators.items()})
+        fitted = run_concurrently(
+            {name: partial(est.fit, prepared) for name, est in estimators.items()}, train.sparkSession
+        )
     finally:
         prepared.unpersist()
     return {name: PipelineModel(stages=stages + [model]) for name, model in fitted.items()}

@@ -232,7 +232,8 @@ def fit_all_models(rows: DataFrame, index: DataFrame, gbt_rounds: int = 100) ->
                 train, index, {MODEL_NAMES[3]: MO.linear_svm_one_vs_rest(n_train, c=1.0)}, "minmax"
             ),
             "closed_form": lambda: {MODEL_NAMES[4]: fit_naive_bayes(rows, index)},
-        }
+        },
+        rows.sparkSession,
     )
     fitted = {name: model for group in groups.values() for name, model in group.items()}
     return {name: fitted[name] for name in MODEL_NAMES}

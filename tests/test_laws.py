@@ -117,3 +117,69 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "ReadSchema" in plan
     rows_scan = [line for line in plan.splitlines() if "prediction_rows" in line]
     assert rows_scan and all("stamp" not in line for line in rows_scan)
+
+
+def _test_persons(spark, small_dir):
+    rows = training.split_rows(spark, small_dir)
+    return {r.person_id: r.label for r in training.test_side(rows).select("person_id", "label").collect()}
+
+
+def test_holdout_confusion_counts_cover_test_persons(spark, small_dir):
+    persons = _test_persons(spark, small_dir)
+    cells = training.holdout_confusion_matrix(spark, small_dir).collect()
+    assert sorted((r.label, r.prediction) for r in cells) == [(a, b) for a in range(3) for b in range(3)]
+    assert sum(r.n for r in cells) == len(persons)
+    for code in range(3):
+        assert sum(r.n for r in cells if r.label == code) == sum(1 for v in persons.values() if v == code)
+    names = {0: "No Disorder", 1: "Sleep Apnea", 2: "Insomnia"}
+    assert all(r.label_name == names[r.label] and r.prediction_name == names[r.prediction] for r in cells)
+
+
+def test_roc_auc_equals_brute_force_pair_count(spark, small_dir):
+    preds = training.logistic_multinomial_fit(spark, small_dir).collect()
+    got = {r["class"]: r for r in training.roc_auc_holdout(spark, small_dir).collect()}
+    for c in range(3):
+        pos = [r[f"p{c}"] for r in preds if r.label == c]
+        neg = [r[f"p{c}"] for r in preds if r.label != c]
+        if not pos or not neg:
+            assert c not in got
+            continue
+        wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+        assert got[c].positives == len(pos) and got[c].negatives == len(neg)
+        assert abs(got[c].auc - wins / (len(pos) * len(neg))) < 1e-9
+
+
+def test_comparison_report_laws(spark, small_dir):
+    from somnia.session import fresh_folder
+
+    model_dir, report_dir = fresh_folder(spark, "model"), fresh_folder(spark, "report")
+    report = training.train_and_compare(spark, small_dir, model_dir, report_dir, gbt_rounds=5).collect()
+    assert [r.model for r in report] == list(training.MODEL_NAMES)
+    for r in report:
+        for v in (r.accuracy, r.precision, r.recall, r.f1_score):
+            assert v is not None and 0.0 <= v <= 1.0
+        assert abs(r.recall - r.accuracy) < 1e-12
+    header = spark.read.text(report_dir).first().value
+    assert header == "Model,Accuracy,Precision,Recall,F1-Score"
+    chart = training.ME.metrics_long(training.read_report(spark, report_dir), ["model"], training.REPORT_COLUMNS).collect()
+    assert len(chart) == 20
+    by = {(r.model, r.metric): r.score for r in chart}
+    assert all(by[(m, "Recall")] == by[(m, "Accuracy")] for m in training.MODEL_NAMES)
+
+
+def test_batch_scores_agree_with_holdout_predictions(spark, small_dir):
+    scored = {r.person_id: r for r in training.batch_score_survey(spark, small_dir).collect()}
+    names = {0: "No Disorder", 1: "Sleep Apnea", 2: "Insomnia"}
+    assert all(r.predicted_name == names[r.prediction] for r in scored.values())
+    held = training.logistic_multinomial_fit(spark, small_dir).collect()
+    assert held and all(scored[r.person_id].prediction == r.prediction for r in held)
+
+
+def test_binomial_fit_beats_the_majority_class(spark, small_dir):
+    out = training.logistic_auto_fit(spark, small_dir).collect()
+    assert out and all(r.prediction == (2 if r.p2 > 0.5 else 1) for r in out)
+    rows = training.split_rows(spark, small_dir)
+    train = [r.label for r in training.train_side(rows).where("label IN (1, 2)").select("label").collect()]
+    top = max((1, 2), key=train.count)
+    accuracy = sum(r.prediction == r.label for r in out) / len(out)
+    assert accuracy > sum(r.label == top for r in out) / len(out)
