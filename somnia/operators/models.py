@@ -111,18 +111,33 @@ def max_bins_for(index: DataFrame, floor: int = 32) -> int:
 
 # Training rows per partition of an iterative fit's input (about 100 MB of
 # feature rows).  Each iteration runs one task per partition, so a small
-# input in many partitions pays task overhead on every iteration.
+# input in many partitions pays task overhead on every iteration; but tasks
+# of fewer than MIN_ROWS_PER_PARTITION rows are cheap enough that spreading
+# a small input over the cluster's cores still shortens every iteration.
 ROWS_PER_PARTITION = 500_000
+MIN_ROWS_PER_PARTITION = 5_000
 
 
-def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """The fit input in ``ceil(rows / rows_per_partition)`` partitions, persisted.
+def fit_partitions(n: int, parallelism: int) -> int:
+    """Partitions for an iterative fit over ``n`` rows on ``parallelism`` cores.
+
+    At least one per ``ROWS_PER_PARTITION`` rows, so tasks fit in memory at
+    any size; and, while every partition keeps ``MIN_ROWS_PER_PARTITION``
+    rows, up to one per core.
+    """
+    by_volume = math.ceil(n / ROWS_PER_PARTITION)
+    by_cores = min(parallelism, n // MIN_ROWS_PER_PARTITION)
+    return max(1, by_volume, by_cores)
+
+
+def sized_for_fit(df: DataFrame) -> DataFrame:
+    """The fit input in ``fit_partitions`` partitions, persisted.
 
     Shrinking uses ``coalesce`` (no shuffle); growing uses ``repartition``.
     The caller unpersists it after the fit.
     """
     n = df.count()
-    target = max(1, math.ceil(n / rows_per_partition))
+    target = fit_partitions(n, df.sparkSession.sparkContext.defaultParallelism)
     current = df.rdd.getNumPartitions()
     sized = df.coalesce(target) if current > target else df.repartition(target)
     return sized.persist(StorageLevel.MEMORY_AND_DISK)
