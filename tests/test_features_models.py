@@ -149,3 +149,12 @@ def test_run_concurrently_returns_every_result_and_raises_failures():
         assert "fit failed" in str(exc)
     else:
         raise AssertionError("the failure was swallowed")
+
+
+def test_fit_partitions_follow_volume_and_cores():
+    assert MO.fit_partitions(0, 8) == 1
+    assert MO.fit_partitions(2_400, 8) == 1
+    assert MO.fit_partitions(24_000, 8) == 4
+    assert MO.fit_partitions(24_000, 2) == 2
+    assert MO.fit_partitions(200_000, 8) == 8
+    assert MO.fit_partitions(10**9, 8) == 2_000
