@@ -83,7 +83,7 @@ def trainable_rows(survey: DataFrame, spec: RecordSpec = HEALTH) -> DataFrame:
     return distinct_subjects(kept, spec)
 
 
-def reference_two_class_rows(survey: DataFrame, spec: RecordSpec = HEALTH) -> DataFrame:
+def pandas_token_two_class_rows(survey: DataFrame, spec: RecordSpec = HEALTH) -> DataFrame:
     """The rows a pandas-then-Spark pipeline trains on: missing tokens nulled, null
     labels dropped, unknown codes dropped.  Because the text ``None`` reads as
     missing, the healthy class disappears and only apnea and insomnia remain."""

@@ -69,9 +69,9 @@ def trainable_survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.trainable_rows(survey(spark, data_dir), HEALTH)
 
 
-def reference_two_class_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+def pandas_token_two_class_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apnea and insomnia rows left once 'None' is read as missing."""
-    return L.reference_two_class_rows(survey(spark, data_dir), HEALTH)
+    return L.pandas_token_two_class_rows(survey(spark, data_dir), HEALTH)
 
 
 def keyed_trainable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ WHERE sleep_disorder IN ('None', 'Sleep Apnea', 'Insomnia')
   AND heart_rate IS NOT NULL AND daily_steps IS NOT NULL
 """
 
-REFERENCE_TWO_CLASS_SQL = """
+PANDAS_TOKEN_TWO_CLASS_SQL = """
 SELECT person_id, sleep_disorder,
        CAST(CASE sleep_disorder WHEN 'Sleep Apnea' THEN 1 WHEN 'Insomnia' THEN 2 END AS INTEGER) AS label
 FROM health_survey WHERE sleep_disorder IN ('Sleep Apnea', 'Insomnia')

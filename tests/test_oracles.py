@@ -13,7 +13,7 @@ CASES = [
     (survey.encode_label_fixed, survey.ENCODE_LABEL_FIXED_SQL),
     (survey.encode_survey_labels, survey.ENCODED_SURVEY_SQL),
     (survey.trainable_survey_rows, survey.TRAINABLE_ROWS_SQL),
-    (survey.reference_two_class_subset, survey.REFERENCE_TWO_CLASS_SQL),
+    (survey.pandas_token_two_class_subset, survey.PANDAS_TOKEN_TWO_CLASS_SQL),
     (survey.keyed_split_80_20, survey.KEYED_SPLIT_SQL),
     (survey.exact_holdout_split, survey.EXACT_HOLDOUT_SQL),
     (survey.split_survey_exact, survey.SPLIT_SURVEY_EXACT_SQL),
