@@ -108,7 +108,7 @@ def fit_logistic(rows: DataFrame, index: DataFrame) -> PipelineModel:
 
 def fit_random_forest(rows: DataFrame, index: DataFrame) -> PipelineModel:
     return MO.fit_pipeline(
-        train_side(rows), index, MO.random_forest(max_bins=MO.max_bins_for(index)), "standard"
+        train_side(rows), index, MO.random_forest(max_bins=MO.max_bins_for(index)), "standard", spread=True
     )
 
 

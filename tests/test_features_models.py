@@ -153,8 +153,11 @@ def test_run_concurrently_returns_every_result_and_raises_failures():
 
 def test_fit_partitions_follow_volume_and_cores():
     assert MO.fit_partitions(0, 8) == 1
-    assert MO.fit_partitions(2_400, 8) == 1
-    assert MO.fit_partitions(24_000, 8) == 4
-    assert MO.fit_partitions(24_000, 2) == 2
-    assert MO.fit_partitions(200_000, 8) == 8
+    assert MO.fit_partitions(24_000, 8) == 1
     assert MO.fit_partitions(10**9, 8) == 2_000
+    assert MO.fit_partitions(0, 8, spread=True) == 1
+    assert MO.fit_partitions(2_400, 8, spread=True) == 1
+    assert MO.fit_partitions(24_000, 8, spread=True) == 4
+    assert MO.fit_partitions(24_000, 2, spread=True) == 2
+    assert MO.fit_partitions(200_000, 8, spread=True) == 8
+    assert MO.fit_partitions(10**9, 8, spread=True) == 2_000
