@@ -183,3 +183,24 @@ def test_binomial_fit_beats_the_majority_class(spark, small_dir):
     top = max((1, 2), key=train.count)
     accuracy = sum(r.prediction == r.label for r in out) / len(out)
     assert accuracy > sum(r.label == top for r in out) / len(out)
+
+
+def test_fits_beat_the_majority_class(spark, small_dir):
+    rows = training.split_rows(spark, small_dir)
+    train = [r.label for r in training.train_side(rows).select("label").collect()]
+    top = max(set(train), key=train.count)
+    for fit in (
+        training.logistic_multinomial_fit,
+        training.random_forest_fit,
+        training.gbt_one_vs_rest_fit,
+        training.linear_svm_fit,
+    ):
+        out = fit(spark, small_dir).collect()
+        accuracy = sum(r.prediction == r.label for r in out) / len(out)
+        majority = sum(r.label == top for r in out) / len(out)
+        assert accuracy > majority, (fit.__name__, accuracy, majority)
+        if "p0" in out[0].asDict():
+            for r in out:
+                probs = (r.p0, r.p1, r.p2)
+                assert abs(sum(probs) - 1.0) < 1e-9
+                assert probs[r.prediction] == max(probs)
