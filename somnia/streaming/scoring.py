@@ -44,8 +44,8 @@ REPORT_SCHEMA = (
 )
 
 
-def decoded_stream(topic: DataFrame) -> DataFrame:
-    return MS.decode_distinct_stream(topic.select("partition", "offset", "value"))
+def decoded_stream(topic: DataFrame, deduplicate: bool = True) -> DataFrame:
+    return MS.decode_distinct_stream(topic.select("partition", "offset", "value"), deduplicate)
 
 
 def report_rows(scored: DataFrame, stamp) -> DataFrame:
@@ -76,14 +76,17 @@ def start_scoring(
     available_now: bool = True,
     interval: str = "5 seconds",
     at: str | None = None,
+    deduplicate: bool = True,
 ):
     """Start the scoring stream; predictions go to ``sink/predictions``, rejects to ``sink/rejects``.
 
     Each report row is stamped with its micro-batch's start time, or with
-    the fixed ISO-8601 text ``at`` when given.
+    the fixed ISO-8601 text ``at`` when given.  ``deduplicate=False`` for a
+    source that never repeats a record (Kafka): the stream then keeps no
+    state.
     """
     batch_time = F.lit(at).cast("timestamp") if at else F.current_timestamp()
-    decoded = decoded_stream(topic).withColumn("batch_time", batch_time)
+    decoded = decoded_stream(topic, deduplicate).withColumn("batch_time", batch_time)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

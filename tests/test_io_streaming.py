@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -106,6 +107,21 @@ def test_archive_stream_survives_restart_without_repeats(spark):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
 
+def test_stateless_archive_for_sources_that_never_repeat(spark):
+    root = tempfile.mkdtemp(prefix="arch-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landing, sink, ckpt = f"{root}/in", f"{root}/out/data", f"{root}/out/checkpoint"
+    topic_rows(spark, 0, 30).repartition(2).write.mode("append").parquet(landing)
+    stream = topic_stream(spark, landing)
+    assert "Deduplicate" in archive.archive_stream(stream)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" not in archive.archive_stream(stream, deduplicate=False)._jdf.queryExecution().analyzed().toString()
+    run_available(archive.start_archive(stream, sink, ckpt, deduplicate=False))
+    topic_rows(spark, 30, 50).repartition(2).write.mode("append").parquet(landing)
+    run_available(archive.start_archive(topic_stream(spark, landing), sink, ckpt, deduplicate=False))
+    out = archive.read_archive(spark, sink).collect()
+    assert len(out) == len({(r.partition, r.offset) for r in out}) == 50
+    assert not any(p.name.startswith("state") for p in pathlib.Path(ckpt).iterdir())
+
+
 def test_scoring_stream_equals_batch(spark):
     train = spark.createDataFrame(
         [(i, 25 + i % 30, 5.0 + (i % 4), 4 + i % 5, 30 + i % 50, 3 + i % 5, 60 + i % 20, 3000 + 37 * i, ["Male", "Female"][i % 2],
