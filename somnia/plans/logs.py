@@ -10,6 +10,8 @@ from somnia.functions.numbers import strict_code
 from somnia.functions.text import format_log_line
 from somnia.operators import metrics as ME
 from somnia.operators import results as R
+from somnia.operators.asof import latest_as_of
+from somnia.plans.forms import NORMALIZE_SUBMISSIONS_SQL, normalized_submissions
 from somnia.sources.tables import PREDICTION_CELLS, read_table
 from somnia.spec import HEALTH
 
@@ -139,8 +141,6 @@ def submission_log_lines_from_lookups(spark: SparkSession, data_dir: str) -> Dat
     Accepted submissions meet the persons' latest rows in a shuffle join on
     the person id (adaptive execution splits a hot person's partition).
     """
-    from somnia.plans.forms import normalized_submissions
-
     subs = normalized_submissions(spark, data_dir).select("submission_id", "submitted_at", "person_id")
     latest = latest_prediction_per_person(spark, data_dir).select("person_id", "predicted_disorder_name")
     joined = subs.join(latest, "person_id", "inner")
@@ -150,6 +150,46 @@ def submission_log_lines_from_lookups(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def latest_prediction_at_submission(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """For each accepted submission, the person's latest logged prediction as of the submission time.
+
+    Point-in-time version of the lookup: only rows of usable files modified at
+    or before ``submitted_at`` count (the app could not have read a later
+    file), and among them the newest file wins, ties to the larger path, then
+    the last line.  Submissions whose person had no such row keep null
+    prediction columns.  An as-of join by time buckets: no submission is
+    paired with all of its person's rows.
+    """
+    subs = normalized_submissions(spark, data_dir).select("submission_id", "person_id", "submitted_at")
+    rows = identified_rows(spark, data_dir).where(F.col("id") != -1).select(
+        F.col("id").alias("person_id"),
+        "modified_at",
+        "file_path",
+        "line_no",
+        "predicted_disorder_index",
+        "predicted_disorder_name",
+    )
+    return latest_as_of(
+        subs,
+        rows,
+        key="person_id",
+        at="submitted_at",
+        event_time="modified_at",
+        order=["modified_at", "file_path", "line_no"],
+        payload=["predicted_disorder_index", "predicted_disorder_name"],
+        bucket_seconds=bucket_seconds,
+    ).select(
+        "submission_id",
+        "person_id",
+        "submitted_at",
+        "file_path",
+        "line_no",
+        "modified_at",
+        "predicted_disorder_index",
+        "predicted_disorder_name",
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 USABLE_ROWS_SQL = """
@@ -275,3 +315,16 @@ FROM submission_log WHERE strpos(line, 'Predicted:') > 0
 PREDICTED_CLASS_COUNTS_SQL = f"""
 SELECT predicted_name, count(*) AS n, min(line_id) AS first_line_id FROM ({PARSED_NAMES_SQL}) GROUP BY 1
 """
+
+PREDICTION_AT_SUBMISSION_SQL = f"""
+WITH s AS (SELECT submission_id, person_id, submitted_at FROM ({NORMALIZE_SUBMISSIONS_SQL})),
+u AS (SELECT *, {_ID_SQL} AS id FROM ({USABLE_ROWS_SQL})),
+c AS (SELECT s.submission_id, s.person_id, s.submitted_at, u.file_path, u.line_no, u.modified_at,
+             u.predicted_disorder_index, u.predicted_disorder_name,
+             row_number() OVER (PARTITION BY s.submission_id
+                                ORDER BY u.modified_at DESC NULLS LAST, u.file_path DESC, u.line_no DESC) AS rn
+      FROM s LEFT JOIN u ON u.id = s.person_id AND u.id <> -1 AND u.modified_at <= s.submitted_at)
+SELECT submission_id, person_id, submitted_at, file_path, line_no, modified_at, predicted_disorder_index,
+       predicted_disorder_name
+FROM c WHERE rn = 1
+"""

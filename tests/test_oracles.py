@@ -42,6 +42,7 @@ CASES = [
     (logs.submission_log_marker_lines, logs.MARKER_LINES_SQL),
     (logs.parse_predicted_names, logs.PARSED_NAMES_SQL),
     (logs.predicted_class_counts, logs.PREDICTED_CLASS_COUNTS_SQL),
+    (logs.latest_prediction_at_submission, logs.PREDICTION_AT_SUBMISSION_SQL),
     (forms.validate_form_submissions, forms.VALIDATE_SUBMISSIONS_SQL),
     (forms.normalize_form_submissions, forms.NORMALIZE_SUBMISSIONS_SQL),
 ]
