@@ -192,7 +192,12 @@ def fit_pipelines(
 
 
 def fit_pipeline(
-    train: DataFrame, index: DataFrame, estimator, scaling: str = "standard", spec: RecordSpec = HEALTH, spread: bool = False
+    train: DataFrame,
+    index: DataFrame,
+    estimator,
+    scaling: str = "standard",
+    spec: RecordSpec = HEALTH,
+    spread: bool = False,
 ) -> PipelineModel:
     """Fit feature stages on ``train`` and the estimator on their output, as one unit."""
     return fit_pipelines(train, index, {"model": estimator}, scaling, spec, spread)["model"]
