@@ -152,15 +152,26 @@ def run_concurrently(
     Iterative fits spend most of each iteration on small jobs and driver
     round trips, which leaves executors idle; running several fits at once
     keeps them busy.  Threads inherit the caller's local properties (job
-    group, scheduler pool).  The first failure is raised after every task
-    has ended.
+    group, tags), and each task's jobs run in a scheduler pool named after
+    the task, so with ``spark.scheduler.mode=FAIR`` the tasks share the
+    cluster instead of queueing behind one another's wide jobs.  The first
+    failure is raised after every task has ended.
     """
     if len(tasks) <= 1:
         return {name: task() for name, task in tasks.items()}
     session = spark or SparkSession.getActiveSession()
     inherit = inheritable_thread_target(session) if session is not None else inheritable_thread_target
+
+    def in_pool(name: str, task: Callable[[], T]) -> Callable[[], T]:
+        def run() -> T:
+            if session is not None:
+                session.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+            return task()
+
+        return run
+
     with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
-        futures = {name: pool.submit(inherit(task)) for name, task in tasks.items()}
+        futures = {name: pool.submit(inherit(in_pool(name, task))) for name, task in tasks.items()}
         wait(list(futures.values()))
     return {name: fut.result() for name, fut in futures.items()}
 

@@ -161,3 +161,11 @@ def test_fit_partitions_follow_volume_and_cores():
     assert MO.fit_partitions(24_000, 2, spread=True) == 2
     assert MO.fit_partitions(200_000, 8, spread=True) == 8
     assert MO.fit_partitions(10**9, 8, spread=True) == 2_000
+
+
+def test_concurrent_tasks_run_in_their_own_scheduler_pools(spark):
+    sc = spark.sparkContext
+    out = MO.run_concurrently(
+        {name: (lambda: sc.getLocalProperty("spark.scheduler.pool")) for name in ("forest", "boosting")}, spark
+    )
+    assert out == {"forest": "forest", "boosting": "boosting"}
