@@ -160,7 +160,13 @@ def run_concurrently(
     if len(tasks) <= 1:
         return {name: task() for name, task in tasks.items()}
     session = spark or SparkSession.getActiveSession()
-    inherit = inheritable_thread_target(session) if session is not None else inheritable_thread_target
+
+    def inherit(task: Callable[[], T]) -> Callable[[], T]:
+        # A fresh wrapper per task: each copies the caller's local properties
+        # into its own object, so one task's pool does not leak into another.
+        if session is None:
+            return inheritable_thread_target(task)
+        return inheritable_thread_target(session)(task)
 
     def in_pool(name: str, task: Callable[[], T]) -> Callable[[], T]:
         def run() -> T:
