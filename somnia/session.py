@@ -9,7 +9,6 @@ such setting gets a private folder, which is how tests run.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -49,19 +48,41 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def artifact_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable folder for artifacts derived from the tables in ``data_dir``.
 
-    The path depends on the data folder and on the size and time of its
-    survey table, so a job that reuses a saved model or report never reuses
-    one built from other data.
+    The path depends on the data folder and on the files of its survey table
+    (count, total size, newest modification time), so a job that reuses a
+    saved model or report never reuses one built from other data.  The files
+    are listed through Spark, on any file system, without reading them.
     """
-    stamp = data_dir
-    survey = os.path.join(data_dir, "health_survey.parquet")
-    if os.path.exists(survey):
-        st = os.stat(survey)
-        stamp = f"{data_dir}|{st.st_size}|{st.st_mtime_ns}"
+    survey = data_dir.rstrip("/") + "/health_survey.parquet"
+    stamp = f"{data_dir}|{table_fingerprint(spark, survey)}"
     digest = hashlib.sha1(stamp.encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/artifacts/{digest}/{name}"
 
 
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """``files|bytes|newest modification`` of the data files under ``path``; empty when missing.
+
+    Only the file listing is read (the binary-file source reads a file's
+    content only when that column is selected).
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(path)
+        )
+        row = files.agg(
+            F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"), F.max("modificationTime").alias("newest")
+        ).first()
+    except AnalysisException:
+        return ""
+    return f"{row['n']}|{row['size']}|{row['newest']}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through Spark's own reader."""
     from pyspark.errors import AnalysisException
