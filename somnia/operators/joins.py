@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest number of rows a lookup side may have to be broadcast: the lookup
+# sides here (label dictionaries, prediction file lists) run to about 100
+# bytes a row, so at most about 25 MB is copied to every executor.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

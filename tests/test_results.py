@@ -61,3 +61,16 @@ def test_name_counts(spark):
     log = spark.createDataFrame(lines, "line_id long, line string")
     got = {r.predicted_name: (r.n, r.first_line_id) for r in R.name_counts(R.predicted_names(log)).collect()}
     assert got == {"Insomnia": (2, 1), "No Disorder": (1, 2), "": (1, 3)}
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from somnia.operators.joins import bounded_broadcast
+
+    small = spark.range(2).toDF("k")
+    big = spark.range(3).toDF("k")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(bounded_broadcast(small, max_rows=2))
+    assert not hinted(bounded_broadcast(big, max_rows=2))
