@@ -194,8 +194,9 @@ def fit_pipelines(
 
     The prepared input is sized to its volume (``spread`` as in
     ``fit_partitions``) and persisted once for all the fits (one copy shared
-    by every estimator, not one per model), then released.  Each result is a ``PipelineModel`` of the feature stages and
-    that estimator's model, saved and applied as one unit.
+    by every estimator, not one per model), then released.  Each result is a
+    ``PipelineModel`` of the feature stages and that estimator's model,
+    saved and applied as one unit.
     """
     stages, _ = feature_stages(train, index, scaling, spec)
     prepared = sized_for_fit(PipelineModel(stages=stages).transform(train), spread)
