@@ -35,7 +35,7 @@ _BUCKET = "_bucket"
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     """Whole ``bucket_seconds`` intervals since the epoch; monotone in ``ts``."""
-    return F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds)).cast("long")
+    return F.floor(F.unix_seconds(ts.cast("timestamp")) / F.lit(bucket_seconds)).cast("long")
 
 
 def latest_as_of(
