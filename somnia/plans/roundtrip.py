@@ -51,10 +51,11 @@ def form_submission_round_trip(spark: SparkSession, data_dir: str, work_dir: str
     archived = read_table(spark, data_dir, "topic_messages")
     next_partition = archived.agg(F.max("partition")).first()[0]
     next_partition = 0 if next_partition is None else next_partition + 1
+    model = saved_logistic_model(spark, data_dir)
     publish_records(archived, topic_dir)
-    run_available(scoring.start_scoring(topic_stream(spark, topic_dir), saved_logistic_model(spark, data_dir), predictions, ckpt))
+    run_available(scoring.start_scoring(topic_stream(spark, topic_dir), model, predictions, ckpt))
     publish_records(form_messages(spark, data_dir, next_partition), topic_dir)
-    run_available(scoring.start_scoring(topic_stream(spark, topic_dir), saved_logistic_model(spark, data_dir), predictions, ckpt))
+    run_available(scoring.start_scoring(topic_stream(spark, topic_dir), model, predictions, ckpt))
 
     new_files, new_rows = read_prediction_folder(spark, f"{predictions}/predictions", root=predictions)
     files = read_table(spark, data_dir, "prediction_files").unionByName(new_files)

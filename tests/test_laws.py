@@ -204,3 +204,17 @@ def test_fits_beat_the_majority_class(spark, small_dir):
                 probs = (r.p0, r.p1, r.p2)
                 assert abs(sum(probs) - 1.0) < 1e-9
                 assert probs[r.prediction] == max(probs)
+
+
+def test_round_trip_logs_every_accepted_submission(spark, small_dir):
+    from somnia.functions.text import parse_log_name
+    from somnia.plans import roundtrip
+
+    out = roundtrip.form_submission_round_trip(spark, small_dir)
+    rows = out.withColumn("parsed", parse_log_name(F.col("line"), "Predicted:")).collect()
+    accepted = {r.submission_id for r in forms.normalize_form_submissions(spark, small_dir).collect()}
+    # Every accepted submission is scorable, and the files the stream writes are the newest.
+    assert {r.submission_id for r in rows} == accepted
+    assert all(r.parsed == r.predicted_disorder_name for r in rows)
+    assert {r.predicted_disorder_name for r in rows} <= {"No Disorder", "Sleep Apnea", "Insomnia"}
+    assert all(f"User ID {r.person_id} " in r.line for r in rows)
