@@ -218,3 +218,24 @@ def test_round_trip_logs_every_accepted_submission(spark, small_dir):
     assert all(r.parsed == r.predicted_disorder_name for r in rows)
     assert {r.predicted_disorder_name for r in rows} <= {"No Disorder", "Sleep Apnea", "Insomnia"}
     assert all(f"User ID {r.person_id} " in r.line for r in rows)
+
+
+def test_message_category_indices_equal_a_lookup_in_the_fitted_index(spark, small_dir):
+    fitted = training.category_frequency_index(spark, small_dir).collect()
+    index = {}
+    for r in fitted:
+        index.setdefault(r.column_name, {})[r.value] = r.idx
+    records = {(r.partition, r.offset): r for r in intake.scorable_messages(spark, small_dir).collect()}
+    got = intake.message_category_indices(spark, small_dir).collect()
+    assert len(got) == len(records)
+    for r in got:
+        rec = records[(r.partition, r.offset)]
+        for column, value in (("gender", r.gender_index), ("occupation", r.occupation_index), ("bmi_category", r.bmi_index)):
+            known = index[column]
+            assert value == float(known.get(getattr(rec, column), len(known)))
+
+
+def test_reloaded_model_scores_every_test_person_identically(spark, small_dir):
+    out = training.model_save_reload(spark, small_dir).collect()
+    assert {r.person_id for r in out} == set(_test_persons(spark, small_dir))
+    assert all(r.same and r.prediction == r.reloaded_prediction for r in out)
