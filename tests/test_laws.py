@@ -239,3 +239,16 @@ def test_reloaded_model_scores_every_test_person_identically(spark, small_dir):
     out = training.model_save_reload(spark, small_dir).collect()
     assert {r.person_id for r in out} == set(_test_persons(spark, small_dir))
     assert all(r.same and r.prediction == r.reloaded_prediction for r in out)
+
+
+def test_random_split_sizes_and_repeatability(spark, small_dir):
+    persons = {r.person_id for r in survey.trainable_survey_rows(spark, small_dir).collect()}
+    first = survey.random_split_80_20(spark, small_dir).collect()
+    again = survey.random_split_80_20(spark, small_dir).collect()
+    sides = {r.person_id: r.side for r in first}
+    assert len(first) == len(sides) == len(persons) and set(sides) == persons
+    assert set(sides.values()) <= {"train", "test"}
+    n = len(persons)
+    train = sum(1 for s in sides.values() if s == "train")
+    assert abs(train - 0.8 * n) <= 4 * math.sqrt(0.16 * n) + 1
+    assert sides == {r.person_id: r.side for r in again}
