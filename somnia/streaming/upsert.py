@@ -10,7 +10,8 @@ order does not matter.
 The table is split into hash buckets of the person id.  Batch ``b`` rewrites
 only the buckets it touches, into ``v=<b>/bucket=<k>`` (with overwrite, so a
 replayed batch rewrites its own output), then appends a manifest
-``_heads/h=<b>`` mapping every bucket to its current version.  Manifests are
+``_heads/h=<b>`` mapping every bucket to its current version (every batch
+writes one, so the next batch reads only its predecessor's).  Manifests are
 never overwritten, so a crash at any point leaves the previous state
 readable, and a batch always merges from the newest manifest before it.
 """
@@ -49,13 +50,27 @@ def bucket_of(person: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(person), F.lit(buckets)).cast("int")
 
 
+MANIFEST_SCHEMA = "bucket int, version long, h long"
+
+
 def committed_manifest(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """Bucket -> version of the newest manifest (below ``before`` when given); at most one row per bucket."""
+    """Bucket -> version of the newest manifest (below ``before`` when given); at most one row per bucket.
+
+    Every batch writes a manifest, so batch ``b`` finds its predecessor's at
+    ``h=<b-1>`` and reads that one folder, whatever the table's age; only the
+    first batch, a reader of the latest state, or a table written without
+    that chain list all manifests.
+    """
     from somnia.session import path_exists
 
+    if before is not None and before > 0:
+        previous = f"{table}/_heads/h={before - 1}"
+        if path_exists(spark, f"{previous}/_SUCCESS"):
+            rows = spark.read.schema("bucket int, version long").parquet(previous).collect()
+            return {r["bucket"]: r["version"] for r in rows}
     if not path_exists(spark, f"{table}/_heads"):
         return {}
-    heads = spark.read.schema("bucket int, version long, h long").parquet(f"{table}/_heads")
+    heads = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/_heads")
     if before is not None:
         heads = heads.where(F.col("h") < before)
     newest = heads.agg(F.max("h").alias("h")).first()["h"]
@@ -78,9 +93,10 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     arriving = latest_of(batch).withColumn("bucket", bucket_of(F.col("person_id"), buckets)).persist()
     try:
         touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
+        manifest = committed_manifest(spark, table, before=batch_id)
         if not touched:
+            _write_manifest(spark, table, manifest, batch_id)
             return
-        manifest = committed_manifest(spark, table, before=batch_id)
         stored = read_buckets(spark, table, manifest, touched)
         if stored is not None:
             both = stored.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:]).unionByName(
@@ -92,13 +108,18 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
         updated = dict(manifest)
         updated.update({b: batch_id for b in touched})
-        rows = [(b, v, batch_id) for b, v in sorted(updated.items())]
-        marker = spark.createDataFrame(rows, "bucket int, version long, h long").coalesce(1)
-        marker.write.mode("overwrite").parquet(f"{table}/_heads/h={batch_id}")
+        _write_manifest(spark, table, updated, batch_id)
     finally:
         arriving.unpersist()
 
 
+def _write_manifest(spark: SparkSession, table: str, manifest: dict[int, int], batch_id: int) -> None:
+    """Write batch ``batch_id``'s bucket -> version map (overwrite, so a replay rewrites it)."""
+    rows = [(b, v, batch_id) for b, v in sorted(manifest.items())]
+    marker = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+    marker.write.mode("overwrite").parquet(f"{table}/_heads/h={batch_id}")
+
+
 def start_upsert(
     rows_stream: DataFrame,
     files: DataFrame,

@@ -243,3 +243,25 @@ def test_stages_saved_apart_load_as_one_pipeline(spark):
     a = FE.category_indexer(index).transform(train).collect()
     b = loaded.transform(train).collect()
     assert a == b
+
+
+def test_every_upsert_batch_leaves_a_manifest_for_the_next(spark):
+    import os
+
+    header = "Person ID,Sleep Disorder Index,Original Disorder Name,Predicted Disorder Index,Predicted Disorder Name,timestamp"
+    files = spark.createDataFrame([("f1", dt.datetime(2026, 3, 1), header), ("f2", dt.datetime(2026, 3, 2), header)],
+                                  "file_path string, modified_at timestamp, header string")
+
+    def keyed(data):
+        rows = spark.createDataFrame([(f, n, p, None, None, "0", name, "s") for f, n, p, name in data], PREDICTION_ROWS_SCHEMA)
+        return upsert.keyed_rows(rows, files)
+
+    table = tempfile.mkdtemp(prefix="ups-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"
+    upsert.merge_batch(spark, table, keyed([("f1", i, str(i), f"a{i}") for i in range(1, 50)]), 0, buckets=4)
+    # A batch without a usable id touches no bucket but still passes the state on.
+    upsert.merge_batch(spark, table, keyed([("f2", 1, "x", "junk")]), 1, buckets=4)
+    assert os.path.exists(f"{table}/_heads/h=1/_SUCCESS")
+    assert upsert.committed_manifest(spark, table, before=2) == upsert.committed_manifest(spark, table, before=1)
+    upsert.merge_batch(spark, table, keyed([("f2", 2, "7", "new7")]), 2, buckets=4)
+    got = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
+    assert len(got) == 49 and got[7] == "new7" and got[8] == "a8"
