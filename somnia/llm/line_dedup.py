@@ -100,31 +100,31 @@ def drop_repeated_lines(
     least_documents: int = LEAST_DOCUMENTS,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """``doc_id, n_lines, n_dropped, text`` of every document, without repeated lines.
+    """Every row of ``docs`` without its repeated lines, with ``n_lines`` and ``n_dropped``.
 
     A line whose key has at least ``least_length`` characters and occurs in at
     least ``least_documents`` documents stays only in the document with the
     largest id, every time it occurs there.  All other lines stay in order.
-    ``docs`` needs ``doc_id`` (long, unique) and ``text``; other columns are
-    ignored.  A null or empty text is one empty line.  Rows without an id keep
-    all their lines and count for no other document.  Rows that repeat an id
-    count as one document.  An empty table gives an empty result.
+    ``docs`` needs ``doc_id`` (long, unique) and ``text``.  ``n_lines`` counts
+    the lines before dropping; columns of ``docs`` named like the two counts
+    are replaced.  A null or empty text is one empty line.  Rows without an id
+    keep all their lines and count for no other document.  Rows that repeat an
+    id count as one document.  An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
     hashed = hashed_lines(docs.where("doc_id is not null"), least_length)
     lines = stored(hashed.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")), "lines")
     runs = LineRuns(docs.sparkSession)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
     dropped = dropped_positions(lines, runs.repeated(least_documents))
-    parts = split_lines(F.col("text"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("dropped"))
-    text = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(
+    gone = dropped["dropped"]
+    parts = split_lines(docs["text"])
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+    text = F.when(gone.isNull(), F.coalesce(docs["text"], F.lit(""))).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")
     )
-    return docs.join(dropped, "doc_id", "left").select(
-        "doc_id",
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left").select(
+        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.size(parts).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        text.alias("text"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"),
     )
