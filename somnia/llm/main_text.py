@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnia.llm.quality import TwoLayerNetwork, fit_network
+from somnia.llm.tables import spread_sample
 
 MAX_PAGES = 2_000
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
@@ -222,8 +223,8 @@ def minimum_cut(pull: np.ndarray, edges: list[tuple[int, int, float]]) -> np.nda
 def fit_block_classifier(pages: DataFrame, max_pages: int = MAX_PAGES) -> TwoLayerNetwork:
     """Learn what content looks like from blocks whose markup says so.
 
-    Reads the blocks of at most ``max_pages`` pages, drawn by a hash of their
-    html.  Blocks outside any telling markup are not used for learning.
+    Reads the blocks of about ``max_pages`` pages, spread evenly by their
+    ``page_id``.  Blocks outside any telling markup are not used for learning.
     """
     schema = "array<struct<x: array<double>, y: double>>"
 
@@ -235,7 +236,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = MAX_PAGES) -> TwoLay
             rows.append([{"x": list(x), "y": float(b.zone > 0)} for b, x in zip(blocks, block_features(blocks), strict=True) if b.zone])
         return pa.array(rows, pa.list_(pa.struct([("x", pa.list_(pa.float64())), ("y", pa.float64())])))
 
-    drawn = pages.select("html").orderBy(F.xxhash64("html")).limit(max_pages)
+    drawn = spread_sample(pages.select("page_id", "html"), "page_id", max_pages)
     rows = drawn.select(F.explode(label("html")).alias("b")).select("b.x", "b.y").toPandas()
     return fit_network(np.array(rows["x"].tolist(), float).reshape(len(rows), 11), rows["y"].to_numpy(float), hidden=8, epochs=10)
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from somnia.llm.tables import spread_sample, stored
+
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -138,7 +140,7 @@ def fit_secret_network(windows: list[str], secret: np.ndarray, epochs: int = 8,
 
 
 def labelled_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> tuple[list[str], np.ndarray]:
-    """Candidates and whether a fixed pattern confirms them, at most ``max_findings``, by a hash of their text."""
+    """Candidates and whether a fixed pattern confirms them, about ``max_findings``, spread by a hash of their text."""
 
     @F.arrow_udf("array<struct<window: string, secret: boolean>>")
     def label(texts: pa.Array) -> pa.Array:
@@ -149,8 +151,8 @@ def labelled_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> tupl
             rows.append([{"window": window(text, a, b), "secret": any(s < b and a < e for _, s, e in known)} for a, b in spans])
         return pa.array(rows, pa.list_(pa.struct([("window", pa.string()), ("secret", pa.bool_())])))
 
-    found = docs.select(F.explode(label("text")).alias("f")).select("f.window", "f.secret").distinct()
-    rows = found.orderBy(F.xxhash64("window"), "window").limit(max_findings).collect()
+    found = docs.select(F.explode(label("text")).alias("f")).groupBy("f.window").agg(F.max("f.secret").alias("secret"))
+    rows = spread_sample(stored(found, "findings"), "window", max_findings).orderBy("window").collect()
     return [r["window"] for r in rows], np.array([r["secret"] for r in rows], float)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from somnia.session import fresh_folder
 
@@ -26,6 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, spread evenly by a hash of a unique ``key``; all rows of a smaller table.
+
+    Every task picks its own rows, so none has to hold the whole sample.
+    """
+    df = df.where(F.col(key).isNotNull())
+    n = df.count()
+    return df if n <= most else df.where(F.pmod(F.xxhash64(key), F.lit(n)) < most)
+
+
 def array_total(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray], length: int) -> np.ndarray:
     """Sum over all tasks of the fixed-length array that ``count`` makes of a task's rows.
 
