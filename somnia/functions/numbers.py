@@ -1,4 +1,8 @@
-"""Strict parsing of numbers held as text."""
+"""Strict parsing of numbers held as text.
+
+Everything is decided on the decimal digits themselves: no value passes
+through a double, so long numbers keep their exact meaning.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign and ASCII digits only.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"\A-?[0-9]+\z"
 # Sign and ASCII digits, with nothing else.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Doubles that truncate into the long range: [-2^63, 2^63).
-_LONG_LOW = -9.223372036854775808e18
-_LONG_HIGH = 9.223372036854775808e18
+# No long has more digits; exponents are clamped far beyond any text's length.
+_LONG_DIGITS = 19
+_FAR = 1 << 40
 
 
 def trim_spaces(col: Column) -> Column:
@@ -28,23 +32,53 @@ def strict_code(col: Column) -> Column:
     return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
 
 
+def _digits_and_point(t: Column) -> tuple[Column, Column]:
+    """The significant digits of a decimal number, and how many of them stand before the point."""
+    whole = F.regexp_extract(t, r"\A[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(t, r"\.([0-9]*)", 1)
+    exponent = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1)
+    power = F.when(exponent == "", F.lit(0)).otherwise(
+        F.coalesce(exponent.try_cast("long"), F.when(exponent.startswith("-"), F.lit(-_FAR)).otherwise(F.lit(_FAR)))
+    )
+    power = F.greatest(F.least(power, F.lit(_FAR)), F.lit(-_FAR))
+    every = F.concat(whole, fraction)
+    bare = F.regexp_replace(every, r"\A0+", "")
+    point = F.length(whole) + power - (F.length(every) - F.length(bare))
+    return F.regexp_replace(bare, r"0+\z", ""), point
+
+
+def truncated(t: Column) -> Column:
+    """A decimal number's text truncated toward zero as a long; null when out of range."""
+    digits, point = _digits_and_point(t)
+    places = F.least(F.greatest(point, F.lit(0)), F.lit(_LONG_DIGITS)).cast("int")
+    sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    kept = F.rpad(F.substring(digits, F.lit(1), places), places, F.lit("0"))
+    return (
+        F.when((digits == "") | (point <= 0), F.lit(0).cast("long"))
+        .when(point <= _LONG_DIGITS, F.concat(sign, kept).try_cast("long"))
+    )
+
+
+def decimal_places(t: Column) -> Column:
+    """How many digits a decimal number has after its point, trailing zeros aside."""
+    digits, point = _digits_and_point(t)
+    return F.when(digits == "", F.lit(0)).otherwise(F.greatest(F.length(digits) - point, F.lit(0)))
+
+
 def truncated_long(col: Column, missing: int = -1) -> Column:
     """Read a cell as a decimal number and truncate it toward zero.
 
-    Surrounding spaces are ignored.  Plain integers are read exactly; other
-    decimal forms (fractions, exponents) go through a double.  Null, empty or
-    unparsable cells, infinities and values outside the long range give
-    ``missing``.
+    Surrounding spaces are ignored.  Null, empty or unparsable cells,
+    infinities and values outside the long range give ``missing``.
     """
     t = trim_spaces(col)
-    as_int = F.when(t.rlike(SIGNED_INTEGER), t.try_cast("long"))
-    d = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
-    as_dec = F.when((d >= F.lit(_LONG_LOW)) & (d < F.lit(_LONG_HIGH)), d.cast("long"))
-    return (
-        F.when(t.rlike(SIGNED_INTEGER), F.coalesce(as_int, F.lit(missing)))
-        .otherwise(F.coalesce(as_dec, F.lit(missing)))
-        .cast("long")
-    )
+    return F.coalesce(F.when(t.rlike(DECIMAL_NUMBER), truncated(t)), F.lit(missing)).cast("long")
+
+
+def finite_double(t: Column) -> Column:
+    """The text as a double; null when it is no number or too large for one."""
+    d = t.try_cast("double")
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def is_missing_number(col: Column) -> Column:

@@ -7,14 +7,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnia.functions.numbers import DECIMAL_NUMBER, SIGNED_INTEGER, trim_spaces
+from somnia.functions.numbers import DECIMAL_NUMBER, SIGNED_INTEGER, decimal_places, finite_double, trim_spaces, truncated
 from somnia.spec import HEALTH, NumberRule, RecordSpec
 
 
 def _number_errors(field: str, raw: Column, rule: NumberRule) -> Column:
-    """The first failing rule of a numeric field, or null."""
+    """The first failing rule of a numeric field, or null; decided on the decimal text."""
     t = trim_spaces(raw)
-    d = t.try_cast("double")
+    whole, places = truncated(t), decimal_places(t)
+    negative = t.startswith("-") & ((whole != 0) | whole.isNull() | (places > 0))
     checks: list[tuple[Column, str]] = [
         (raw.isNull() | (t == ""), "missing"),
         (~t.rlike(DECIMAL_NUMBER), "not_number"),
@@ -22,14 +23,12 @@ def _number_errors(field: str, raw: Column, rule: NumberRule) -> Column:
     if rule.integer:
         checks.append((~t.rlike(SIGNED_INTEGER), "not_integer"))
     if rule.minimum is not None:
-        checks.append((d < F.lit(float(rule.minimum)), "below_min"))
+        checks.append((negative | (whole < F.lit(rule.minimum)), "below_min"))
     if rule.maximum is not None:
-        checks.append((d > F.lit(float(rule.maximum)), "above_max"))
+        most = F.lit(rule.maximum)
+        checks.append((~negative & (whole.isNull() | (whole > most) | ((whole == most) & (places > 0))), "above_max"))
     if rule.step is not None:
-        # Exact decimal test: value times 1/step must be a whole number.
-        per_unit = int(1 / Decimal(rule.step))
-        q = t.try_cast("decimal(38,18)") * F.lit(per_unit)
-        checks.append((q != F.floor(q), "step"))
+        checks.append((places > -Decimal(rule.step).as_tuple().exponent, "step"))
     expr = None
     for cond, name in checks:
         expr = (F.when if expr is None else expr.when)(cond, F.lit(f"{field}:{name}"))
@@ -75,7 +74,7 @@ def typed_fields(spec: RecordSpec = HEALTH) -> list[Column]:
             elif numbers[field].integer:
                 out.append(t.try_cast("int").alias(field))
             else:
-                out.append(t.try_cast("double").alias(field))
+                out.append(finite_double(t).alias(field))
         else:
             out.append(raw.alias(field))
     return out

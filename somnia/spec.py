@@ -7,17 +7,17 @@ sleep-health preset below is one instance; no operator hard-codes it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class NumberRule:
-    """A form rule for one numeric field."""
+    """A form rule for one numeric field: whole-number bounds (a minimum of 0 or more) and a step."""
 
     integer: bool
-    minimum: float | None = None
-    maximum: float | None = None
-    step: str | None = None  # decimal step, e.g. "0.1"
+    minimum: int | None = None
+    maximum: int | None = None
+    step: str | None = None  # a power of ten, e.g. "0.1"
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,6 @@ class RecordSpec:
     form_fields: tuple[str, ...] = ()
     form_numbers: tuple[tuple[str, NumberRule], ...] = ()
     form_choices: tuple[tuple[str, tuple[str, ...]], ...] = ()
-    integer_fields: tuple[str, ...] = field(default=())
-
-    @property
-    def features(self) -> tuple[str, ...]:
-        return self.numeric + self.categorical
 
     def wire(self, column: str) -> str:
         return dict(self.wire_names)[column]
@@ -135,13 +130,4 @@ HEALTH = RecordSpec(
             ),
         ),
     ),
-    integer_fields=(
-        "person_id",
-        "age",
-        "quality_of_sleep",
-        "stress_level",
-        "heart_rate",
-        "daily_steps",
-        "sleep_disorder_index",
-    ),
 )
