@@ -153,7 +153,3 @@ def feature_stages(
     if scaling == "none":
         return [indexer, assembler(cols)], FEATURES
     raise ValueError(f"unknown scaling {scaling!r}")
-
-
-def apply_stages(df: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
-    return PipelineModel(stages=list(stages)).transform(df)

@@ -110,38 +110,26 @@ def max_bins_for(index: DataFrame, floor: int = 32) -> int:
 
 
 # Training rows per partition of an iterative fit's input (about 100 MB of
-# feature rows).  Each pass over the input runs one task per partition, so
-# fits made of many cheap passes (boosting rounds, quasi-Newton iterations)
-# want few partitions: task overhead dominates them.  A forest grows all its
-# trees in each pass, so its passes are heavy and gain from spreading a small
-# input over the cores, down to MIN_ROWS_PER_PARTITION rows per task.
+# feature rows).  Each pass over the input runs one task per partition, and
+# task overhead dominates the many cheap passes of these fits.
 ROWS_PER_PARTITION = 500_000
-MIN_ROWS_PER_PARTITION = 5_000
 
 
-def fit_partitions(n: int, parallelism: int, spread: bool = False) -> int:
-    """Partitions for an iterative fit over ``n`` rows on ``parallelism`` cores.
-
-    At least one per ``ROWS_PER_PARTITION`` rows, so tasks fit in memory at
-    any size.  With ``spread``, also up to one per core while every
-    partition keeps ``MIN_ROWS_PER_PARTITION`` rows.
-    """
-    by_volume = math.ceil(n / ROWS_PER_PARTITION)
-    by_cores = min(parallelism, n // MIN_ROWS_PER_PARTITION) if spread else 1
-    return max(1, by_volume, by_cores)
+def fit_partitions(n: int) -> int:
+    """Partitions for an iterative fit over ``n`` rows: a matter of the data, never of the cores."""
+    return max(1, math.ceil(n / ROWS_PER_PARTITION))
 
 
-def sized_for_fit(df: DataFrame, spread: bool = False) -> DataFrame:
-    """The fit input in ``fit_partitions`` partitions, persisted.
+def sized_for_fit(df: DataFrame, key: str = HEALTH.key) -> DataFrame:
+    """The fit input in ``fit_partitions`` partitions, persisted; the caller unpersists it.
 
-    Shrinking uses ``coalesce`` (no shuffle); growing uses ``repartition``.
-    The caller unpersists it after the fit.
+    Rows are placed and ordered by their key, so a seeded fit that samples by
+    partition gives the same model on any cluster.
     """
-    n = df.count()
-    target = fit_partitions(n, df.sparkSession.sparkContext.defaultParallelism, spread)
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(target) if current > target else df.repartition(target)
-    return sized.persist(StorageLevel.MEMORY_AND_DISK)
+    target = fit_partitions(df.count())
+    keys = [key] if key in df.columns else []
+    sized = df.repartition(target, *keys)
+    return (sized.sortWithinPartitions(*keys) if keys else sized).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_concurrently(
@@ -188,18 +176,16 @@ def fit_pipelines(
     estimators: Mapping[str, object],
     scaling: str = "standard",
     spec: RecordSpec = HEALTH,
-    spread: bool = False,
 ) -> dict[str, PipelineModel]:
     """Fit feature stages on ``train`` once, then every estimator on their output, concurrently.
 
-    The prepared input is sized to its volume (``spread`` as in
-    ``fit_partitions``) and persisted once for all the fits (one copy shared
-    by every estimator, not one per model), then released.  Each result is a
+    The prepared input is sized to its volume and persisted once for all the
+    fits (one copy shared by every estimator), then released.  Each result is a
     ``PipelineModel`` of the feature stages and that estimator's model,
     saved and applied as one unit.
     """
     stages, _ = feature_stages(train, index, scaling, spec)
-    prepared = sized_for_fit(PipelineModel(stages=stages).transform(train), spread)
+    prepared = sized_for_fit(PipelineModel(stages=stages).transform(train))
     try:
         fitted = run_concurrently(
             {name: partial(est.fit, prepared) for name, est in estimators.items()}, train.sparkSession
@@ -215,10 +201,9 @@ def fit_pipeline(
     estimator,
     scaling: str = "standard",
     spec: RecordSpec = HEALTH,
-    spread: bool = False,
 ) -> PipelineModel:
     """Fit feature stages on ``train`` and the estimator on their output, as one unit."""
-    return fit_pipelines(train, index, {"model": estimator}, scaling, spec, spread)["model"]
+    return fit_pipelines(train, index, {"model": estimator}, scaling, spec)["model"]
 
 
 # -- naive Bayes in closed form ------------------------------------------------

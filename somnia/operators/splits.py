@@ -23,13 +23,6 @@ TRAIN, TEST = "train", "test"
 _LEVEL_BITS = 16
 
 
-def keyed_side(text: Column, seed: int = 42, share: float = 0.8) -> Column:
-    """'train' where the seeded hash of ``text`` falls below ``share`` of the range."""
-    return F.when(seeded_hash32(seed, text) < F.lit(share_threshold(share)), F.lit(TRAIN)).otherwise(
-        F.lit(TEST)
-    )
-
-
 def keyed_split(df: DataFrame, key: str, seed: int = 42, share: float = 0.8) -> DataFrame:
     """Add ``h`` and ``side`` from a seeded hash of ``key``; map-only."""
     h = seeded_hash32(seed, F.col(key))

@@ -6,6 +6,7 @@ import math
 import random
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from somnia.operators import features as FE
@@ -151,16 +152,19 @@ def test_run_concurrently_returns_every_result_and_raises_failures():
         raise AssertionError("the failure was swallowed")
 
 
-def test_fit_partitions_follow_volume_and_cores():
-    assert MO.fit_partitions(0, 8) == 1
-    assert MO.fit_partitions(24_000, 8) == 1
-    assert MO.fit_partitions(10**9, 8) == 2_000
-    assert MO.fit_partitions(0, 8, spread=True) == 1
-    assert MO.fit_partitions(2_400, 8, spread=True) == 1
-    assert MO.fit_partitions(24_000, 8, spread=True) == 4
-    assert MO.fit_partitions(24_000, 2, spread=True) == 2
-    assert MO.fit_partitions(200_000, 8, spread=True) == 8
-    assert MO.fit_partitions(10**9, 8, spread=True) == 2_000
+def test_fit_partitions_follow_the_data_alone():
+    assert [MO.fit_partitions(n) for n in (0, 24_000, 10**9)] == [1, 1, 2_000]
+
+
+def test_forest_is_the_same_however_its_input_is_dealt(spark):
+    rows = [(i, i % 3, float(i % 7), float((i * 31) % 11)) for i in range(600)]
+    df = spark.createDataFrame(rows, "person_id long, label int, age double, heart_rate double")
+    trees = []
+    for parts in (1, 7):
+        data = VectorAssembler(inputCols=["age", "heart_rate"], outputCol="scaled").transform(df.repartition(parts))
+        trees.append(MO.random_forest(features="scaled").fit(MO.sized_for_fit(data)).toDebugString.split("\n", 1)[1])
+    assert trees[0] == trees[1]
+
 
 
 def test_concurrent_tasks_run_in_their_own_scheduler_pools(spark):
