@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,6 +45,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared root and read it back.
+
+    The result has no lineage: executors lost later cost a re-read of files,
+    never a repeat of the work, and each use reads the same rows.  Joins with
+    it can have a hot key's partition split, which a side that ends in an
+    aggregation prevents.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def artifact_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable folder for artifacts derived from the tables in ``data_dir``.
 

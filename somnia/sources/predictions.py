@@ -3,18 +3,18 @@
 ``read_prediction_folder`` returns two DataFrames shaped like the archived
 tables: one row per file (path, modification time, header line) and one row
 per data line (path, line number from 1, the six report cells as text).
-Files are read whole, one task per file: prediction files are the outputs
-of single micro-batches, and reading them whole is what gives each line its
-number.  Cells are mapped by the file's own header, so files with other or
+Files are read line by line and may be split over tasks; a line's number is
+its place in its part of the file plus the lines of the parts before.  Cells are mapped by the file's own header, so files with other or
 fewer columns keep null cells instead of shifted ones.  Empty files hold no
-header and no rows; Spark's whole-text reader skips them.
+header and no rows and are not listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from somnia.operators.joins import bounded_broadcast
 from somnia.sources.tables import PREDICTION_CELLS
 
 # Header names of the report cells, in the order of PREDICTION_CELLS.
@@ -27,51 +27,42 @@ CELL_HEADERS = (
     "timestamp",
 )
 
-MAX_COLUMNS = 16
-
 
 def read_prediction_folder(spark: SparkSession, path: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(files, rows)`` of every ``*.csv`` file under ``path`` (recursively).
 
     ``file_path`` is made relative to ``root`` (default ``path``).
     """
-    raw = (
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    base = (root or path).rstrip("/") + "/"
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .text(path, wholetext=True)
+        .text(path)
         .select(
-            "value",
-            F.col("_metadata.file_path").alias("abs_path"),
+            F.regexp_replace(decoded, r"^.*?" + _escape(base.split("://")[-1]), "").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("part"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.monotonically_increasing_id().alias("id"),
+            "value",
         )
     )
-    base = (root or path).rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("abs_path"), r"^.*?" + _escape(base.split("://")[-1]), "")
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")
-    with_lines = raw.select(rel.alias("file_path"), "modified_at", lines.alias("lines"))
-    files = with_lines.select(
-        "file_path",
-        F.date_trunc("second", "modified_at").alias("modified_at"),
-        F.coalesce(F.get(F.col("lines"), 0), F.lit("")).alias("header"),
-    )
-    csv_schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-    # The header names are computed before the explode, so the file's line
-    # array feeds the generator only and is not carried along each line.
-    with_names = with_lines.select(
-        "file_path", "lines", F.split(F.coalesce(F.get(F.col("lines"), 0), F.lit("")), ",").alias("names")
+    parts = lines.groupBy("file_path", "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    numbered = lines.join(bounded_broadcast(parts), ["file_path", "part"]).withColumn(
+        "line_no", (F.col("id") - F.col("first") + F.col("before")).cast("int")
     )
-    # Each line is parsed inside the generator, so later steps read the
-    # parsed cells as a column instead of re-parsing the line for every use.
-    parse = F.transform(
-        F.slice(F.col("lines"), 2, 1 << 30),
-        lambda line, i: F.struct(
-            (i + 1).cast("int").alias("line_no"),
-            line.alias("line"),
-            F.from_csv(line, csv_schema, {"escape": '"'}).alias("cells"),
-        ),
+    files = numbered.where("line_no = 0").select("file_path", "modified_at", F.col("value").alias("header"))
+    names = F.split("header", ",")
+    width = files.agg(F.max(F.size(names))).first()[0] or 1
+    csv_schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = (
+        numbered.where("line_no > 0 and value <> ''")
+        .join(bounded_broadcast(files.select("file_path", names.alias("names"))), "file_path")
+        .select("file_path", "line_no", "names", F.from_csv("value", csv_schema, {"escape": '"'}).alias("cells"))
     )
-    parsed = with_names.select("file_path", "names", F.inline(parse)).where(F.col("line") != "")
-    cells = F.array(*[F.col(f"cells.c{i}") for i in range(MAX_COLUMNS)])
+    cells = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
     rows = parsed.select(
         "file_path",
         "line_no",

@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.functions.labels import decode_label
-from somnia.functions.text import utc_text
+from somnia.functions.text import utc_iso_text
 from somnia.operators import messages as MS
 from somnia.sources.csv import csv_scan, csv_sink
 from somnia.spec import HEALTH
 
-STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ROWS_PER_FILE = 1_000_000
 
 # Header names of the prediction files, in column order.
@@ -91,16 +90,17 @@ def start_scoring(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            # One output file per ROWS_PER_FILE records, not one per state partition.
+            # One output file per ROWS_PER_FILE records.  The shuffle comes after the
+            # model, which runs on all partitions of the batch.
             files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
-            stamp = utc_text(F.col("batch_time"), STAMP_FORMAT)
+            stamp = utc_iso_text(F.col("batch_time"))
             report = score_decoded(batch, model, stamp)
             csv_sink(
-                report.select(*[F.col(c).alias(h) for c, h in REPORT_HEADER]).coalesce(files),
+                report.select(*[F.col(c).alias(h) for c, h in REPORT_HEADER]).repartition(files),
                 f"{sink}/predictions/batch={batch_id}",
             )
             rejects = MS.rejects(batch).withColumn("missing", F.concat_ws(";", "missing"))
-            csv_sink(rejects.coalesce(files), f"{sink}/rejects/batch={batch_id}")
+            csv_sink(rejects.repartition(files), f"{sink}/rejects/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -1,152 +1,123 @@
 """Keep a table of each person's latest logged prediction current as prediction rows arrive.
 
-Arriving rows of usable prediction files (a stream-static join with the file
-list) get their coerced person id; each micro-batch is reduced to one row per
-person (map-side partial aggregation, so a heavy person never lands whole in
-one task) and merged into the keyed table: a stored row is replaced when the
-arriving row's ``(modified_at, file_path, line_no)`` is larger, so arrival
-order does not matter.
-
-The table is split into hash buckets of the person id.  Batch ``b`` rewrites
-only the buckets it touches, into ``v=<b>/bucket=<k>`` (with overwrite, so a
-replayed batch rewrites its own output), then appends a manifest
-``_heads/h=<b>`` mapping every bucket to its current version (every batch
-writes one, so the next batch reads only its predecessor's).  Manifests are
-never overwritten, so a crash at any point leaves the previous state
-readable, and a batch always merges from the newest manifest before it.
+Each micro-batch reads the file list anew, reduces its rows of usable files to
+one per person (map-side partial aggregation, so a heavy person never lands
+whole in one task) and writes them as one run, ``runs/b=<batch>``.  A reader
+takes the row with the largest ``(modified_at, file_path, line_no)`` over all
+runs, so arrival order does not matter.  After ``MOST_RUNS`` runs they are
+merged into one: a batch writes in proportion to its own rows, and the table is
+rewritten only now and then.
+
+Rows whose file is not listed yet wait in ``waiting/b=<batch>`` and are tried
+again with the next batch.  Every batch ends by writing its head, the list of
+current runs.  All its folders are written with overwrite, so a batch replayed
+after a failure replaces its own output, and until its head exists readers see
+the state before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.operators import results as R
-from somnia.sources.tables import PREDICTION_CELLS
+from somnia.session import path_exists
+from somnia.sources.tables import PREDICTION_CELLS, PREDICTION_ROWS_SCHEMA
 
 ORDER = ("modified_at", "file_path", "line_no")
 PAYLOAD = tuple(c for c in PREDICTION_CELLS if c != "person_id")
 TABLE_COLUMNS = ("person_id", "file_path", "line_no", "modified_at", *PAYLOAD)
+TABLE_SCHEMA = "person_id long, file_path string, line_no int, modified_at timestamp, " + ", ".join(
+    f"{c} string" for c in PAYLOAD
+)
+MOST_RUNS = 16
 
 
 def keyed_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of usable files with their coerced id; rows without a usable id are dropped."""
-    usable = R.usable_files(files).select("file_path", "modified_at")
-    joined = rows.join(usable, "file_path", "inner")
-    keyed = joined.withColumn("id", R.coerce_id(F.col("person_id")))
+    keyed = R.usable_rows(files, rows).withColumn("id", R.coerce_id(F.col("person_id")))
     return keyed.where(F.col("id") != -1)
 
 
 def latest_of(rows: DataFrame) -> DataFrame:
     """One row per id: the largest ``(modified_at, file_path, line_no)``."""
     latest = R.latest_per_key(rows, "id", ORDER, PAYLOAD)
-    return latest.select(F.col("id").alias("person_id"), *[c for c in TABLE_COLUMNS if c != "person_id"])
-
-
-BUCKETS = 64
-
-
-def bucket_of(person: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(person), F.lit(buckets)).cast("int")
-
+    return latest.select(F.col("id").alias("person_id"), *TABLE_COLUMNS[1:])
 
-MANIFEST_SCHEMA = "bucket int, version long, h long"
 
-
-def committed_manifest(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """Bucket -> version of the newest manifest (below ``before`` when given); at most one row per bucket.
-
-    Every batch writes a manifest, so batch ``b`` finds its predecessor's at
-    ``h=<b-1>`` and reads that one folder, whatever the table's age; only the
-    first batch, a reader of the latest state, or a table written without
-    that chain list all manifests.
-    """
-    from somnia.session import path_exists
-
-    if before is not None and before > 0:
-        previous = f"{table}/_heads/h={before - 1}"
-        if path_exists(spark, f"{previous}/_SUCCESS"):
-            rows = spark.read.schema("bucket int, version long").parquet(previous).collect()
-            return {r["bucket"]: r["version"] for r in rows}
-    if not path_exists(spark, f"{table}/_heads"):
-        return {}
-    heads = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/_heads")
+def committed_runs(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, list[str]]:
+    """The newest batch with a head (below ``before`` when given) and its runs; -1 and none at first."""
+    if not path_exists(spark, f"{table}/heads"):
+        return -1, []
+    heads = spark.read.schema("run string, h long").parquet(f"{table}/heads")
     if before is not None:
         heads = heads.where(F.col("h") < before)
     newest = heads.agg(F.max("h").alias("h")).first()["h"]
     if newest is None:
-        return {}
-    return {r["bucket"]: r["version"] for r in heads.where(F.col("h") == newest).collect()}
+        return -1, []
+    return newest, sorted(r["run"] for r in heads.where(F.col("h") == newest).collect())
 
 
-def read_buckets(spark: SparkSession, table: str, manifest: dict[int, int], buckets=None) -> DataFrame | None:
-    """The stored rows of the given buckets (all by default), or None when there are none."""
-    chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
-    if not chosen:
-        return None
-    paths = [f"{table}/v={manifest[b]}/bucket={b}" for b in chosen]
-    return spark.read.parquet(*paths)
+def read_runs(spark: SparkSession, table: str, runs: list[str]) -> DataFrame:
+    """Each person's latest row over the given runs."""
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(*[f"{table}/{run}" for run in runs])
+    return latest_of(rows.withColumnRenamed("person_id", "id"))
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch into the buckets it touches, as version ``batch_id``."""
-    arriving = latest_of(batch).withColumn("bucket", bucket_of(F.col("person_id"), buckets)).persist()
+def merge_batch(
+    spark: SparkSession, table: str, rows: DataFrame, files: DataFrame, batch_id: int, most_runs: int = MOST_RUNS
+) -> None:
+    """Add one micro-batch, and the rows that waited for their file, to the table."""
+    before, runs = committed_runs(spark, table, before=batch_id)
+    arriving = rows.select(*PREDICTION_ROWS_SCHEMA.names)
+    if before >= 0:
+        arriving = arriving.union(spark.read.schema(PREDICTION_ROWS_SCHEMA).parquet(f"{table}/waiting/b={before}"))
+    arriving = arriving.persist()
     try:
-        touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
-        manifest = committed_manifest(spark, table, before=batch_id)
-        if not touched:
-            _write_manifest(spark, table, manifest, batch_id)
-            return
-        stored = read_buckets(spark, table, manifest, touched)
-        if stored is not None:
-            both = stored.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:]).unionByName(
-                arriving.select(F.col("person_id").alias("id"), *TABLE_COLUMNS[1:])
-            )
-            merged = latest_of(both).withColumn("bucket", bucket_of(F.col("person_id"), buckets))
-        else:
-            merged = arriving
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
-        updated = dict(manifest)
-        updated.update({b: batch_id for b in touched})
-        _write_manifest(spark, table, updated, batch_id)
+        listed = files.select("file_path")
+        arriving.join(listed, "file_path", "left_anti").select(*arriving.columns).write.mode("overwrite").parquet(
+            f"{table}/waiting/b={batch_id}"
+        )
+        runs = [*runs, f"runs/b={batch_id}"]
+        latest_of(keyed_rows(arriving, files)).write.mode("overwrite").parquet(f"{table}/{runs[-1]}")
     finally:
         arriving.unpersist()
-
-
-def _write_manifest(spark: SparkSession, table: str, manifest: dict[int, int], batch_id: int) -> None:
-    """Write batch ``batch_id``'s bucket -> version map (overwrite, so a replay rewrites it)."""
-    rows = [(b, v, batch_id) for b, v in sorted(manifest.items())]
-    marker = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-    marker.write.mode("overwrite").parquet(f"{table}/_heads/h={batch_id}")
+    if len(runs) > most_runs:
+        merged = f"merged/b={batch_id}"
+        read_runs(spark, table, runs).write.mode("overwrite").parquet(f"{table}/{merged}")
+        runs = [merged]
+    head = spark.createDataFrame([(run, batch_id) for run in runs], "run string, h long").coalesce(1)
+    head.write.mode("overwrite").parquet(f"{table}/heads/b={batch_id}")
 
 
 def start_upsert(
     rows_stream: DataFrame,
-    files: DataFrame,
+    files: Callable[[], DataFrame],
     table: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "5 seconds",
-    buckets: int = BUCKETS,
 ):
-    """Start merging arriving prediction rows into the keyed table at ``table``.
+    """Start adding arriving prediction rows to the table at ``table``.
 
-    ``buckets`` must stay the same for the life of a table.
+    ``files`` reads the file list; it is called for every micro-batch, so
+    files listed after the start count.
     """
-    keyed = keyed_rows(rows_stream, files)
     spark = rows_stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, batch, batch_id, buckets)
+        merge_batch(spark, table, batch, files(), batch_id)
 
-    writer = keyed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = rows_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table as of its last committed merge."""
-    df = read_buckets(spark, table, committed_manifest(spark, table))
-    if df is None:
-        raise FileNotFoundError(f"no committed version under {table}")
-    return df.select(*TABLE_COLUMNS)
+    """The keyed table as of its last committed batch."""
+    _, runs = committed_runs(spark, table)
+    if not runs:
+        raise FileNotFoundError(f"no committed batch under {table}")
+    return read_runs(spark, table, runs)

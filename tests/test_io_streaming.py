@@ -163,9 +163,9 @@ def test_upsert_stream_keeps_latest_per_person(spark):
     landing, table, ckpt = f"{root}/in", f"{root}/t/table", f"{root}/t/checkpoint"
     # The newer file arrives first; the older one later must not replace it.
     rows([("f2", 1, "7", "new"), ("f2", 2, "8", "b8"), ("f3", 1, "7", "unusable")]).write.mode("append").parquet(landing)
-    run_available(upsert.start_upsert(folder_stream(spark, landing, PREDICTION_ROWS_SCHEMA), files, table, ckpt))
+    run_available(upsert.start_upsert(folder_stream(spark, landing, PREDICTION_ROWS_SCHEMA), lambda: files, table, ckpt))
     rows([("f1", 5, "7", "old"), ("f1", 6, "9.5", "b9"), ("f1", 7, "x", "bad")]).write.mode("append").parquet(landing)
-    run_available(upsert.start_upsert(folder_stream(spark, landing, PREDICTION_ROWS_SCHEMA), files, table, ckpt))
+    run_available(upsert.start_upsert(folder_stream(spark, landing, PREDICTION_ROWS_SCHEMA), lambda: files, table, ckpt))
     got = {r.person_id: (r.file_path, r.predicted_disorder_name) for r in upsert.read_latest(spark, table).collect()}
     assert got == {7: ("f2", "new"), 8: ("f2", "b8"), 9: ("f1", "b9")}
 
@@ -206,25 +206,83 @@ def test_prediction_folder_reader(spark):
     assert latest == {7: ("p/sub/b.csv", 1), 8: ("p/a.csv", 2)}
 
 
-def test_upsert_merge_replays_and_touches_only_its_buckets(spark):
-    import glob
+HEADER = "Person ID,Sleep Disorder Index,Original Disorder Name,Predicted Disorder Index,Predicted Disorder Name,timestamp"
+FILES = "file_path string, modified_at timestamp, header string"
 
-    header = "Person ID,Sleep Disorder Index,Original Disorder Name,Predicted Disorder Index,Predicted Disorder Name,timestamp"
-    files = spark.createDataFrame([("f1", dt.datetime(2026, 3, 1), header), ("f2", dt.datetime(2026, 3, 2), header)],
-                                  "file_path string, modified_at timestamp, header string")
 
-    def keyed(data):
-        rows = spark.createDataFrame([(f, n, p, None, None, "0", name, "s") for f, n, p, name in data], PREDICTION_ROWS_SCHEMA)
-        return upsert.keyed_rows(rows, files)
+def prediction_rows(spark, data):
+    return spark.createDataFrame([(f, n, p, None, None, "0", name, "s") for f, n, p, name in data], PREDICTION_ROWS_SCHEMA)
+
 
+def test_upsert_runs_replay_and_merge(spark):
+    files = spark.createDataFrame([("f1", dt.datetime(2026, 3, 1), HEADER), ("f2", dt.datetime(2026, 3, 2), HEADER)], FILES)
     table = tempfile.mkdtemp(prefix="ups-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"
-    upsert.merge_batch(spark, table, keyed([("f1", i, str(i), f"a{i}") for i in range(1, 200)]), 0, buckets=8)
-    upsert.merge_batch(spark, table, keyed([("f2", 1, "5", "new5")]), 1, buckets=8)
-    # Replaying batch 1 (after a failure) gives the same table.
-    upsert.merge_batch(spark, table, keyed([("f2", 1, "5", "new5")]), 1, buckets=8)
-    got = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
-    assert len(got) == 199 and got[5] == "new5" and got[6] == "a6"
-    assert len(glob.glob(f"{table}/v=1/bucket=*")) == 1
+
+    def merge(batch, data):
+        upsert.merge_batch(spark, table, prediction_rows(spark, data), files, batch, most_runs=2)
+
+    def latest():
+        return {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
+
+    merge(0, [("f1", i, str(i), f"a{i}") for i in range(1, 200)])
+    merge(1, [("f2", 1, "5", "new5")])
+    merge(1, [("f2", 1, "5", "new5")])  # replayed after a failure
+    assert upsert.committed_runs(spark, table) == (1, ["runs/b=0", "runs/b=1"])
+    assert len(latest()) == 199 and latest()[5] == "new5" and latest()[6] == "a6"
+    merge(2, [("f2", 2, "x", "junk"), ("f2", 3, "7", "new7")])
+    assert upsert.committed_runs(spark, table) == (2, ["merged/b=2"])
+    assert len(latest()) == 199 and latest()[7] == "new7"
+
+
+def test_running_upsert_sees_files_listed_later(spark):
+    root = tempfile.mkdtemp(prefix="ups-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landing, table = f"{root}/in", f"{root}/t"
+
+    def list_file(name, day):
+        spark.createDataFrame([(name, dt.datetime(2026, 3, day), HEADER)], FILES).write.mode("append").parquet(f"{root}/files")
+
+    def arrive(query, data):
+        prediction_rows(spark, data).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+
+    list_file("f1", 1)
+    prediction_rows(spark, [("f1", 1, "7", "old")]).write.parquet(landing)
+    stream = folder_stream(spark, landing, PREDICTION_ROWS_SCHEMA)
+    query = upsert.start_upsert(stream, lambda: spark.read.parquet(f"{root}/files"), table, f"{root}/c", available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(query, [("f2", 1, "7", "new"), ("f2", 2, "8", "b8")])  # before its file is listed
+        before = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
+        list_file("f2", 2)
+        arrive(query, [("f1", 9, "9", "b9")])
+    finally:
+        query.stop()
+    after = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
+    assert before == {7: "old"} and after == {7: "new", 8: "b8", 9: "b9"}
+
+
+def test_prediction_folder_with_wide_files_and_odd_paths(spark):
+    import os
+
+    from somnia.sources.predictions import read_prediction_folder
+
+    root = tempfile.mkdtemp(prefix="pred wide+", dir=spark.conf.get("spark.checkpoint.dir"))
+    os.makedirs(f"{root}/p")
+    extra = [f"x{i}" for i in range(40)]
+    with open(f"{root}/p/wide.csv", "w") as fh:
+        fh.write(",".join([*extra, "Predicted Disorder Name", "Person ID"]) + "\n")
+        fh.writelines(",".join([*extra, "Insomnia", str(i)]) + "\n" for i in range(20_000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")  # the file is read in several parts
+    try:
+        files, rows = read_prediction_folder(spark, f"{root}/p", root=root)
+        got = rows.select("file_path", "line_no", "person_id", "predicted_disorder_name").collect()
+        assert files.count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r.file_path, r.line_no, r.person_id, r.predicted_disorder_name) for r in got} == {
+        ("p/wide.csv", i + 1, str(i), "Insomnia") for i in range(20_000)
+    }
 
 
 def test_stages_saved_apart_load_as_one_pipeline(spark):
@@ -243,25 +301,3 @@ def test_stages_saved_apart_load_as_one_pipeline(spark):
     a = FE.category_indexer(index).transform(train).collect()
     b = loaded.transform(train).collect()
     assert a == b
-
-
-def test_every_upsert_batch_leaves_a_manifest_for_the_next(spark):
-    import os
-
-    header = "Person ID,Sleep Disorder Index,Original Disorder Name,Predicted Disorder Index,Predicted Disorder Name,timestamp"
-    files = spark.createDataFrame([("f1", dt.datetime(2026, 3, 1), header), ("f2", dt.datetime(2026, 3, 2), header)],
-                                  "file_path string, modified_at timestamp, header string")
-
-    def keyed(data):
-        rows = spark.createDataFrame([(f, n, p, None, None, "0", name, "s") for f, n, p, name in data], PREDICTION_ROWS_SCHEMA)
-        return upsert.keyed_rows(rows, files)
-
-    table = tempfile.mkdtemp(prefix="ups-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"
-    upsert.merge_batch(spark, table, keyed([("f1", i, str(i), f"a{i}") for i in range(1, 50)]), 0, buckets=4)
-    # A batch without a usable id touches no bucket but still passes the state on.
-    upsert.merge_batch(spark, table, keyed([("f2", 1, "x", "junk")]), 1, buckets=4)
-    assert os.path.exists(f"{table}/_heads/h=1/_SUCCESS")
-    assert upsert.committed_manifest(spark, table, before=2) == upsert.committed_manifest(spark, table, before=1)
-    upsert.merge_batch(spark, table, keyed([("f2", 2, "7", "new7")]), 2, buckets=4)
-    got = {r.person_id: r.predicted_disorder_name for r in upsert.read_latest(spark, table).collect()}
-    assert len(got) == 49 and got[7] == "new7" and got[8] == "a8"
