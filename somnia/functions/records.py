@@ -42,47 +42,53 @@ def decode_record(
     """Decode a UTF-8 JSON value into typed, snake_case columns.
 
     Keys match exactly.  A field of the wrong JSON type (a string or 34.0 in
-    an integer field) is null on its own; malformed text, an empty or null
-    value and a non-object top level leave every field null.  Bare NaN is
-    accepted in double fields.
+    an integer field, true or an object in a text field) is null on its own; a
+    number in a text field is its written text.  Malformed text, an empty or
+    null value and a non-object top level leave every field null.  Bare NaN is
+    accepted as a number.
     """
     fields = list(fields)
-    parsed = F.from_json(value.cast("string"), wire_schema(fields, spec), {"mode": "PERMISSIVE"})
+    text = value.cast("string")
+    # As the only element of a list, a record is malformed when anything follows it.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    records = F.from_json(listed, T.ArrayType(wire_schema(fields, spec)), options)
+    parsed = F.when(F.size(records) == 1, F.get(records, F.lit(0)))
     out = []
     for name, dtype in fields:
         c = parsed.getField(spec.wire(name))
+        written = F.regexp_extract(text, rf'"{spec.wire(name)}"\s*:\s*("|[^\s,}}]+)', 1)
         if isinstance(dtype, T.StringType):
-            c = written_number_text(c)
+            c = _text_or_number(c, written)
+        elif isinstance(dtype, T.DoubleType):
+            # Spark also reads the quoted words NaN and Infinity as numbers.
+            c = F.when((F.isnan(c) | (F.abs(c) == F.lit(float("inf")))) & (written == '"'), F.lit(None)).otherwise(c)
         out.append(c.alias(name))
     return out
 
 
-# Spark's JSON reader renders the bare tokens NaN and Infinity in a string
-# field as quoted text; these are their written forms.
-_NON_FINITE_TEXT = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity", '"+Infinity"': "+Infinity"}
+def _text_or_number(c: Column, written: Column) -> Column:
+    """A decoded text field; what Spark renders from other tokens is null, or the number as written.
 
-
-def written_number_text(col: Column) -> Column:
-    """A decoded string field with non-finite number tokens as written (NaN, not "NaN")."""
-    expr = None
-    for quoted, text in _NON_FINITE_TEXT.items():
-        expr = (F.when if expr is None else expr.when)(col == F.lit(quoted), F.lit(text))
-    return expr.otherwise(col)
+    ``written`` is the first quote or token after the field's key.  It is
+    looked at only where the decoded text could come from another token.
+    """
+    other = c.rlike(r'\A([\[{]|-?[0-9]|(true|false)\z|"[+-]?(NaN|Infinity)"\z)')
+    number = written.rlike(r"\A([+-]?(NaN|Infinity)|-?[0-9][0-9.eE+-]*)\z")
+    return F.when(~other | (written == '"'), c).when(number, written)
 
 
 def encode_record(columns: Iterable[str], spec: RecordSpec = HEALTH) -> Column:
     """A JSON object of the given columns under their wire names.
 
-    Nulls are written as JSON null (not dropped) and NaN doubles become null,
-    so every value is valid JSON.
+    Nulls are written as JSON null (not dropped), and so are doubles that are
+    no finite number: every value is valid JSON.
     """
+    doubles = {name for name, dtype in INTAKE_TYPES if isinstance(dtype, T.DoubleType)}
     parts = []
     for name in columns:
         c = F.col(name)
+        if name in doubles:
+            c = F.when(F.abs(c) < F.lit(float("inf")), c)
         parts.append(c.alias(spec.wire(name)))
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
-
-
-def nan_to_null(col: Column) -> Column:
-    """A double with NaN replaced by null (for valid JSON output)."""
-    return F.when(~F.isnan(col), col)

@@ -13,7 +13,6 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 PREDICTION_MARKER = "Predicted:"
 ARROW = "→"
 
@@ -33,16 +32,28 @@ def parse_log_name(line: Column, marker: str = PREDICTION_MARKER) -> Column:
     return strip_whitespace(after_last(line, marker))
 
 
-def utc_text(ts: Column, fmt: str) -> Column:
-    """Format a timestamp as its UTC wall-clock time, whatever the session zone."""
-    utc = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc, fmt)
+def utc_text(ts: Column, joint: str = " ", point: str = ",", digits: int = 3) -> Column:
+    """A timestamp's UTC date and time, whatever the session zone, with ``digits`` of the second's fraction.
+
+    The text is taken from a time without zone: formatting a timestamp would
+    shift hours that the session's zone skips.
+    """
+    micros = F.unix_micros(ts.cast("timestamp"))
+    seconds = F.floor(micros / 1_000_000).cast("decimal(18,6)")
+    whole = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.substring(whole, 1, 10), F.lit(joint), F.substring(whole, 12, 8), F.lit(point), F.substring(fraction, 1, digits))
+
+
+def utc_iso_text(ts: Column) -> Column:
+    """A timestamp as ISO 8601 text in UTC, to the microsecond."""
+    return utc_text(ts, "T", ".", 6)
 
 
 def format_log_line(ts: Column, person: Column, name: Column, marker: str = PREDICTION_MARKER) -> Column:
     """``<UTC time> - INFO - User ID <id> -> Predicted: <name>``; a null name reads N/A."""
     return F.concat(
-        utc_text(ts, LOG_TIME_FORMAT),
+        utc_text(ts),
         F.lit(" - INFO - User ID "),
         person.cast("string"),
         F.lit(f" {ARROW} {marker} "),

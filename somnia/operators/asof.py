@@ -68,6 +68,9 @@ def latest_as_of(
         F.col(event_time).cast("timestamp").alias("_t"),
         packed.alias("_ev"),
     )
+    # The largest event of each instant is all a lookup can see of it, however
+    # many rows a busy key logs at once.
+    ev = ev.groupBy("_k", _BUCKET, "_t").agg(F.max("_ev").alias("_ev"))
     all_lk = lookups.select(
         F.col(key).alias("_k"),
         time_bucket(F.col(at), bucket_seconds).alias(_BUCKET),

@@ -43,7 +43,7 @@ def coerce_id(col: Column) -> Column:
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """For each key, the row with the largest ``order`` tuple.
 
-    Expressed as ``max(struct(order..., payload...))`` per key: a hash
+    Expressed as ``max(struct(order..., payload...))`` per key: an
     aggregation whose partial step runs in every map task, so a key holding a
     large share of all rows is reduced before the shuffle and never lands
     whole in one task (a ranking window would sort it there).

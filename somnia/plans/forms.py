@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.functions.records import encode_record
 from somnia.operators import submissions as SU
+from somnia.session import fresh_folder, stored
+from somnia.sources.messages import as_topic_records, publish_records
 from somnia.sources.tables import read_table
 from somnia.spec import HEALTH
 
@@ -45,7 +47,33 @@ def normalize_form_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized_submissions(spark, data_dir)
 
 
-def submit_form_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+TOPIC = "subject-intake"
+
+
+def submit_form_messages(
+    spark: SparkSession, data_dir: str, target: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Publish accepted submissions to the intake topic; return all with their message or errors.
+
+    ``target`` is the topic's folder, or its name with ``kafka_servers``; by
+    default a new folder under the shared root.
+    """
+    judged = stored(judged_submissions(spark, data_dir), "submissions")
+    times = read_table(spark, data_dir, "form_submissions").select("submission_id", "submitted_at")
+    publish_records(form_records(judged, times), target or fresh_folder(spark, TOPIC), kafka_servers)
+    return judged
+
+
+def form_records(judged: DataFrame, times: DataFrame, partition: int = 0) -> DataFrame:
+    """The accepted submissions as topic records in one partition, offset = submission id."""
+    sent = judged.where("accepted").join(times, "submission_id")
+    person = F.get_json_object("message", "$['Person ID']")
+    return as_topic_records(
+        sent, F.col("message"), person, TOPIC, F.lit(partition), F.col("submission_id"), F.col("submitted_at")
+    )
+
+
+def judged_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission with its intake JSON message when accepted, or its errors when not.
 
     A submission is accepted when it breaks no rule and every value fits its
@@ -56,15 +84,19 @@ def submit_form_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     validated = validated_submissions(spark, data_dir)
     typed = validated.select("submission_id", "errors", "valid", *SU.typed_fields(HEALTH))
+    numbers = dict(HEALTH.form_numbers)
     fits = None
-    for field, _ in HEALTH.form_numbers:
+    for field in numbers:
         cond = F.col(field).isNotNull()
         fits = cond if fits is None else fits & cond
     accepted = F.col("valid") & fits
-    overflow = F.array_compact(
-        F.array(*[F.when(F.col(f).isNull(), F.lit(f"{f}:out_of_range")) for f, _ in HEALTH.form_numbers])
-    )
-    errors = F.when(F.col("valid"), overflow).otherwise(F.col("errors"))
+
+    def first_error(field: str) -> Column:
+        broken = F.get(F.filter("errors", lambda e: e.startswith(f"{field}:")), F.lit(0))
+        too_large = F.when(F.col(field).isNull(), F.lit(f"{field}:out_of_range"))
+        return F.coalesce(broken, too_large) if field in numbers else broken
+
+    errors = F.array_compact(F.array(*map(first_error, HEALTH.form_fields)))
     typed = typed.withColumn("sleep_disorder_index", F.lit(0).cast("int"))
     return typed.select(
         "submission_id",

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from somnia.functions.records import decode_record, encode_record, nan_to_null
+from somnia.functions.records import decode_record, encode_record
 from somnia.operators import features as FE
 from somnia.operators import messages as MS
 from somnia.plans.survey import encoded_survey
 from somnia.plans.training import fitted_index, split_rows
+from somnia.session import fresh_folder, stored
+from somnia.sources.messages import publish_json_lines
 from somnia.sources.tables import read_table
 from somnia.spec import HEALTH
 
@@ -63,13 +65,18 @@ def message_category_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded survey rows with ``value``: one JSON record per row under the spaced names."""
-    enc = encoded_survey(spark, data_dir).withColumn("sleep_duration", nan_to_null(F.col("sleep_duration")))
-    return enc.select("person_id", encode_record(SURVEY_WIRE_ORDER, HEALTH).alias("value"))
+    return encoded_survey(spark, data_dir).select("person_id", encode_record(SURVEY_WIRE_ORDER, HEALTH).alias("value"))
 
 
-def replay_survey_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encoded survey row as one valid JSON intake record with its label code."""
-    return replayed_survey(spark, data_dir)
+def replay_survey_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every encoded survey row as one JSON line, and return the published rows.
+
+    ``target`` is the JSON-lines folder to append to; by default a new one
+    under the shared root.
+    """
+    rows = stored(replayed_survey(spark, data_dir), "survey-messages")
+    publish_json_lines(rows, "value", target or fresh_folder(spark, "survey-replay"))
+    return rows
 
 
 SURVEY_RECORD_TYPES = (
@@ -103,12 +110,12 @@ def score_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     The same report rows the scoring stream appends, stamped with the job's
     start time; the stream's output over the same records must equal it.
     """
-    from somnia.functions.text import utc_text
+    from somnia.functions.text import utc_iso_text
     from somnia.plans.training import saved_logistic_model
-    from somnia.streaming.scoring import STAMP_FORMAT, score_decoded
+    from somnia.streaming.scoring import score_decoded
 
     model = saved_logistic_model(spark, data_dir)
-    stamp = utc_text(F.current_timestamp(), STAMP_FORMAT)
+    stamp = utc_iso_text(F.current_timestamp())
     return score_decoded(decoded_messages(spark, data_dir), model, stamp)
 
 

@@ -12,6 +12,7 @@ from somnia.operators import metrics as ME
 from somnia.operators import results as R
 from somnia.operators.asof import latest_as_of
 from somnia.plans.forms import NORMALIZE_SUBMISSIONS_SQL, normalized_submissions
+from somnia.session import stored
 from somnia.sources.tables import PREDICTION_CELLS, read_table
 from somnia.spec import HEALTH
 
@@ -138,11 +139,13 @@ def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_log_lines_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app's log line for each accepted submission whose person has a logged prediction.
 
-    Accepted submissions meet the persons' latest rows in a shuffle join on
-    the person id (adaptive execution splits a hot person's partition).
+    The persons' latest rows are written first, so that the join on the person
+    id reads both sides as plain tables and adaptive execution can split a hot
+    person's submissions over several tasks.
     """
     subs = normalized_submissions(spark, data_dir).select("submission_id", "submitted_at", "person_id")
     latest = latest_prediction_per_person(spark, data_dir).select("person_id", "predicted_disorder_name")
+    latest = stored(latest, "latest-predictions")
     joined = subs.join(latest, "person_id", "inner")
     return joined.select(
         "submission_id",

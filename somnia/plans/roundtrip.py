@@ -1,10 +1,11 @@
 """The web app's flow end to end: submit, score on the stream, look up, log.
 
 1. Form submissions are validated and cast; accepted ones are published as
-   intake records after the archived topic's records, in their own topic
-   partition keyed by submission id.
-2. The scoring stream scores every new record of the topic folder and
-   appends prediction CSV files to the prediction folder.
+   intake records in a topic partition of their own, keyed by submission id.
+   The archived topic's records were scored before: their predictions are in
+   the archived prediction files.
+2. The scoring stream, running since before the submissions, scores every new
+   record of the topic folder and appends prediction CSV files to the prediction folder.
 3. The prediction folder is read back file by file (header, modification
    time, line numbers) together with the archived prediction files, and each
    person's latest prediction is looked up.
@@ -18,26 +19,14 @@ from pyspark.sql import functions as F
 
 from somnia.functions.text import format_log_line
 from somnia.operators import results as R
-from somnia.plans.forms import submit_form_messages
+from somnia.plans.forms import form_records, judged_submissions, normalized_submissions
 from somnia.plans.training import saved_logistic_model
-from somnia.session import fresh_folder
-from somnia.sources.messages import as_topic_records, publish_records
+from somnia.session import fresh_folder, stored
+from somnia.sources.messages import publish_records
 from somnia.sources.predictions import read_prediction_folder
 from somnia.sources.tables import PREDICTION_CELLS, read_table
 from somnia.streaming import scoring
-from somnia.streaming.sources import run_available, topic_stream
-
-TOPIC = "subject-intake"
-
-
-def form_messages(spark: SparkSession, data_dir: str, partition: int) -> DataFrame:
-    """Accepted submissions as topic records in one partition, offset = submission id."""
-    subs = read_table(spark, data_dir, "form_submissions").select("submission_id", "submitted_at")
-    sent = submit_form_messages(spark, data_dir).where("accepted").join(subs, "submission_id")
-    person = F.get_json_object(F.col("message"), "$['Person ID']")
-    return as_topic_records(
-        sent, F.col("message"), person, TOPIC, F.lit(partition), F.col("submission_id"), F.col("submitted_at")
-    )
+from somnia.streaming.sources import topic_stream
 
 
 def form_submission_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,10 +41,16 @@ def form_submission_round_trip(spark: SparkSession, data_dir: str, work_dir: str
     next_partition = archived.agg(F.max("partition")).first()[0]
     next_partition = 0 if next_partition is None else next_partition + 1
     model = saved_logistic_model(spark, data_dir)
-    publish_records(archived, topic_dir)
-    run_available(scoring.start_scoring(topic_stream(spark, topic_dir), model, predictions, ckpt))
-    publish_records(form_messages(spark, data_dir, next_partition), topic_dir)
-    run_available(scoring.start_scoring(topic_stream(spark, topic_dir), model, predictions, ckpt))
+    publish_records(archived.limit(0), topic_dir)
+    running = scoring.start_scoring(
+        topic_stream(spark, topic_dir), model, predictions, ckpt, available_now=False, interval="1 second"
+    )
+    try:
+        submissions = read_table(spark, data_dir, "form_submissions").select("submission_id", "submitted_at")
+        publish_records(form_records(judged_submissions(spark, data_dir), submissions, next_partition), topic_dir)
+        running.processAllAvailable()
+    finally:
+        running.stop()
 
     new_files, new_rows = read_prediction_folder(spark, f"{predictions}/predictions", root=predictions)
     files = read_table(spark, data_dir, "prediction_files").unionByName(new_files)
@@ -65,10 +60,8 @@ def form_submission_round_trip(spark: SparkSession, data_dir: str, work_dir: str
         usable, "id", ["modified_at", "file_path", "line_no"], [c for c in PREDICTION_CELLS if c != "person_id"]
     ).select(F.col("id").alias("person_id"), "predicted_disorder_name")
 
-    from somnia.plans.forms import normalized_submissions
-
     subs = normalized_submissions(spark, data_dir).select("submission_id", "submitted_at", "person_id")
-    return subs.join(latest, "person_id").select(
+    return subs.join(stored(latest, "latest-predictions"), "person_id").select(
         "submission_id",
         "person_id",
         "predicted_disorder_name",

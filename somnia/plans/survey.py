@@ -9,7 +9,7 @@ from somnia.functions.labels import encode_label, null_tokens
 from somnia.functions.hashing import seeded_hash32, share_threshold
 from somnia.operators import labels as L
 from somnia.operators import splits as S
-from somnia.session import fresh_folder
+from somnia.session import artifact_folder, stored
 from somnia.sources.csv import csv_scan, csv_sink
 from somnia.sources.tables import SURVEY_SCHEMA, read_table
 from somnia.spec import HEALTH
@@ -57,10 +57,10 @@ def encode_survey_labels(spark: SparkSession, data_dir: str, out_dir: str | None
     """Add first-seen label codes to every survey row and write the table as CSV.
 
     The CSV (header, nulls as empty cells) replaces earlier output at
-    ``out_dir``; by default a fresh folder under the shared root.
+    ``out_dir``; by default one folder per data set under the shared root.
     """
-    encoded = encoded_survey(spark, data_dir)
-    csv_sink(encoded, out_dir or fresh_folder(spark, "encoded-survey"))
+    encoded = stored(encoded_survey(spark, data_dir), "encoded-survey")
+    csv_sink(encoded, out_dir or artifact_folder(spark, data_dir, "encoded-survey"))
     return encoded
 
 
@@ -99,11 +99,12 @@ def split_survey_exact(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Encoded survey rows with an exact 80/20 split by person; both sides written as CSV.
 
     ``out_dir`` receives ``train/`` and ``test/`` CSV folders, replacing
-    earlier output; by default a fresh folder under the shared root.
+    earlier output; by default one folder per data set under the shared root.
     """
     encoded = encoded_survey(spark, data_dir)
     split = S.exact_split(encoded, "person_id", SEED, TRAIN_SHARE).withColumnRenamed("side", "split")
-    out = out_dir or fresh_folder(spark, "survey-split")
+    split = stored(split, "survey-split")
+    out = out_dir or artifact_folder(spark, data_dir, "survey-split")
     for side in (S.TRAIN, S.TEST):
         csv_sink(split.where(F.col("split") == side).drop("split"), f"{out}/{side}")
     return split
@@ -163,7 +164,7 @@ def holdout_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the survey as CSV with a header and read it back with the declared schema."""
-    out = out_dir or fresh_folder(spark, "survey-csv")
+    out = out_dir or artifact_folder(spark, data_dir, "survey-csv")
     csv_sink(survey(spark, data_dir), out)
     return csv_scan(spark, out, SURVEY_SCHEMA)
 
