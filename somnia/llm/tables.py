@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and bounded array totals."""
+"""Even samples, and totals of fixed-length arrays over a whole table."""
 
 from __future__ import annotations
 
@@ -11,22 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnia.session import fresh_folder
-
 _BLOCK = 1 << 14
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    The result has no lineage: executors lost later cost a re-read of files,
-    never a repeat of the work, and each use reads the same rows.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def spread_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows, spread evenly by a hash of a unique ``key``; all rows of a smaller table.
 
