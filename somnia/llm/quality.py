@@ -23,6 +23,8 @@ VOCABULARY_BITS = 14
 DIMENSIONS = 32
 NONZERO = 4
 MAX_LABELLED = 20_000
+# Tokens whose vectors are held in memory together.
+TOKENS_AT_ONCE = 1 << 14
 
 
 def _tokens(column: pa.Array):
@@ -69,10 +71,10 @@ def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
         sums = np.zeros((len(bounds) - 1, 2 * DIMENSIONS))
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         cells = (words >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int64)
-        for i in range(0, len(words), 1 << 16):
-            own = owner[i : i + (1 << 16)]
+        for i in range(0, len(words), TOKENS_AT_ONCE):
+            own = owner[i : i + TOKENS_AT_ONCE]
             starts = np.flatnonzero(np.diff(own, prepend=-1))
-            part = vectors[cells[i : i + (1 << 16)]]
+            part = vectors[cells[i : i + TOKENS_AT_ONCE]]
             sums[own[starts], :DIMENSIONS] += np.add.reduceat(part, starts)
             sums[own[starts], DIMENSIONS:] += np.add.reduceat(part * part, starts)
         sums /= np.maximum(np.diff(bounds), 1)[:, None]

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes hashed at once: temporaries stay near 30 MB however long a text is.
-SLICE = 1 << 20
+# Bytes hashed at once: temporaries stay near 8 MB however long a text is.
+SLICE = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
