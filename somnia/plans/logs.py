@@ -215,6 +215,10 @@ COERCE_LOGGED_IDS_SQL = f"""
 SELECT file_path, line_no, person_id, {_ID_SQL} AS id FROM prediction_rows
 """
 
+IDENTIFIED_ROWS_SQL = f"""
+SELECT *, {_ID_SQL} AS id FROM ({USABLE_ROWS_SQL})
+"""
+
 PERSON_ROWS_SQL = f"""
 SELECT file_path, line_no, modified_at, predicted_disorder_index, predicted_disorder_name
 FROM ({USABLE_ROWS_SQL}) WHERE {_ID_SQL} = 7

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from somnia.plans import forms, logs, survey, training
+from somnia.plans import forms, history, logs, survey, training
 
 CASES = [
     (survey.survey_pandas_null_tokens, survey.SURVEY_NULL_TOKENS_SQL),
@@ -43,6 +43,8 @@ CASES = [
     (logs.parse_predicted_names, logs.PARSED_NAMES_SQL),
     (logs.predicted_class_counts, logs.PREDICTED_CLASS_COUNTS_SQL),
     (logs.latest_prediction_at_submission, logs.PREDICTION_AT_SUBMISSION_SQL),
+    (history.person_prediction_history, history.PREDICTION_HISTORY_SQL),
+    (history.prediction_quality_by_group, history.QUALITY_BY_GROUP_SQL),
     (forms.validate_form_submissions, forms.VALIDATE_SUBMISSIONS_SQL),
     (forms.normalize_form_submissions, forms.NORMALIZE_SUBMISSIONS_SQL),
 ]
