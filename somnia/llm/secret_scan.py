@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnia.llm.tables import spread_sample
-from somnia.session import stored
 
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(
@@ -153,7 +152,8 @@ def labelled_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> tupl
         return pa.array(rows, pa.list_(pa.struct([("window", pa.string()), ("secret", pa.bool_())])))
 
     found = docs.select(F.explode(label("text")).alias("f")).groupBy("f.window").agg(F.max("f.secret").alias("secret"))
-    rows = spread_sample(stored(found, "findings"), "window", max_findings).orderBy("window").collect()
+    # Counted and drawn in two passes: the findings hold credentials and are never written anywhere.
+    rows = spread_sample(found, "window", max_findings).orderBy("window").collect()
     return [r["window"] for r in rows], np.array([r["secret"] for r in rows], float)
 
 
