@@ -89,9 +89,7 @@ def page_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for match in _TAG.finditer(html):
-        if match.start() < at:
-            continue
+    while match := _TAG.search(html, at):
         piece = html[at : match.start()]
         at = match.end()
         if piece:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from somnia.llm import vector_search
-from somnia.llm.main_text import fit_block_classifier, main_text, minimum_cut
+from somnia.llm.main_text import fit_block_classifier, main_text, minimum_cut, page_blocks
 from somnia.llm.url_filter import judge_urls, url_host, url_path
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -29,6 +29,11 @@ def test_article_stays_and_the_rest_goes(spark):
     assert fit_block_classifier(df.limit(0)) is not None
 
 
+def test_scripts_with_comparisons_and_quotes_hide_no_text():
+    html = "<script>if (a<b) run(); // don't</script><article><p>First.</p><p>It's <b>second</b>.</p></article>"
+    assert [b.text for b in page_blocks(html)] == ["First.", "It's second."]
+
+
 def test_minimum_cut_is_minimal():
     rng = np.random.default_rng(1)
     for _ in range(30):
