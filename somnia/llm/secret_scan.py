@@ -56,6 +56,16 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
 
 
+def touched(spans: list[tuple[int, int]], known: list[tuple[str, int, int]]) -> np.ndarray:
+    """Whether each span shares a character with any of the known findings, which are in order of their start."""
+    if not spans or not known:
+        return np.zeros(len(spans), bool)
+    starts, ends = np.array([f[1:] for f in known]).T
+    furthest = np.concatenate([[0], np.maximum.accumulate(ends)])
+    first, last = np.array(spans).T
+    return furthest[np.searchsorted(starts, last)] > first
+
+
 def window(text: str, start: int, end: int) -> str:
     """The whole candidate with ``CONTEXT`` characters on either side."""
     return text[max(0, start - CONTEXT) : start].rjust(CONTEXT, "\0") + text[start:end] + text[end : end + CONTEXT].ljust(CONTEXT, "\0")
@@ -148,7 +158,8 @@ def labelled_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> tupl
         for text in texts.to_pylist():
             spans = candidates(text or "")
             known = pattern_findings(text) if spans else []
-            rows.append([{"window": window(text, a, b), "secret": any(s < b and a < e for _, s, e in known)} for a, b in spans])
+            secret = touched(spans, known)
+            rows.append([{"window": window(text, a, b), "secret": bool(yes)} for (a, b), yes in zip(spans, secret, strict=True)])
         return pa.array(rows, pa.list_(pa.struct([("window", pa.string()), ("secret", pa.bool_())])))
 
     found = docs.select(F.explode(label("text")).alias("f")).groupBy("f.window").agg(F.max("f.secret").alias("secret"))
@@ -177,7 +188,8 @@ def secret_findings(text: Column, network: SecretNetwork) -> Column:
 
 def _scan(text: str, network: SecretNetwork) -> Iterator[tuple[str, int, int]]:
     known = pattern_findings(text)
-    free = [(a, b) for a, b in candidates(text) if not any(s < b and a < e for _, s, e in known)]
+    spans = candidates(text)
+    free = [span for span, yes in zip(spans, touched(spans, known), strict=True) if not yes]
     if free:
         likely = network.probabilities([window(text, a, b) for a, b in free]) >= network.threshold
         known = in_order(known + [("model", a, b) for (a, b), yes in zip(free, likely, strict=True) if yes])
