@@ -13,6 +13,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from somnia.operators.joins import bounded_broadcast
+from somnia.session import stored
+
 # Levels of the tree; all deeper segments together make one more wildcard.
 LEVELS = 4
 # A segment is variable when its parent has more values than this and at
@@ -58,6 +61,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _lookup(df: DataFrame, name: str) -> DataFrame:
+    """A side to join pages with: stored, so that a host with very many pages is spread over tasks at any size."""
+    return bounded_broadcast(stored(df, name))
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
     """Every row of ``pages`` (with ``host`` and ``path``) with its ``parent`` and ``template``.
 
@@ -73,6 +81,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         branches = values.groupBy("host", "template").agg(
             ((F.count(F.lit(1)) > MOST_LITERALS) & (F.count(F.lit(1)) * ADDRESSES_PER_VALUE >= F.sum("n"))).alias("variable")
         )
+        branches = _lookup(branches.where("variable"), "variable-branches")
         name = F.when(F.col("variable"), F.lit(WILDCARD)).otherwise(part)
         longer = F.concat("template", F.lit("/"), name)
         tree = tree.join(branches, ["host", "template"], "left").select(
@@ -104,7 +113,7 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     def smoothed(bad: str, n: str) -> Column:
         return (F.col(bad) + PRIOR_WEIGHT * F.col("prior")) / (F.col(n) + PRIOR_WEIGHT)
 
-    return own.join(siblings, ["host", "parent"]).join(hosts, "host").select(
+    return own.join(_lookup(siblings, "siblings"), ["host", "parent"]).join(_lookup(hosts, "hosts"), "host").select(
         "host", "parent", "template", F.when(merged, smoothed("bad_s", "n_s")).otherwise(smoothed("bad", "n")).alias("bad_share")
     )
 
@@ -121,11 +130,11 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> Da
     are allowed.  A null url has an empty host and path.
     """
     named = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    tree = path_templates(named)
+    tree = stored(path_templates(named), "page-templates")
     labels = labels.where("bad in (0, 1)").select("page_id", F.col("bad").cast("int").alias("bad"))
-    shares = template_verdicts(tree.join(labels, "page_id").select("host", "parent", "template", "bad"))
-    hosts = shares.groupBy("host").agg(F.avg("bad_share").alias("host_share"))
-    shares = shares.groupBy("host", "template").agg(F.max("bad_share").alias("bad_share"))
+    shares = stored(template_verdicts(tree.join(labels, "page_id").select("host", "parent", "template", "bad")), "shares")
+    hosts = _lookup(shares.groupBy("host").agg(F.avg("bad_share").alias("host_share")), "host-shares")
+    shares = _lookup(shares.groupBy("host", "template").agg(F.max("bad_share").alias("bad_share")), "template-shares")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     judged = tree.join(shares, ["host", "template"], "left").join(hosts, "host", "left").withColumn("rule", rule)
     share = F.coalesce("bad_share", "host_share", F.lit(0.0))
