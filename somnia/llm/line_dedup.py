@@ -119,9 +119,9 @@ def drop_repeated_lines(
     gone = dropped["dropped"]
     parts = split_lines(docs["text"])
     stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
-    text = F.when(gone.isNull(), F.coalesce(docs["text"], F.lit(""))).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")
-    )
+    # Wrapped in an array of one, the lines are split once for a text and not once for every line that stays.
+    kept = F.transform(F.array(parts), lambda lines: F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+    text = F.when(gone.isNull(), F.coalesce(docs["text"], F.lit(""))).otherwise(F.get(kept, F.lit(0)))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left").select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.size(parts).cast("long").alias("n_lines"),

@@ -33,6 +33,7 @@ def test_matches_plain_version(documents):
     shared = ["  A Line that many documents share\t", "a line THAT many documents share", "ÉCOLE et une phrase assez longue", "école et une phrase assez longue", "too short", "", " a line that many documents share"]
     rows = [(i, "\n".join(rng.choice([*shared, f"a line that only {i} has, quite long"]) for _ in range(rng.randint(1, 9)))) for i in range(60)]
     rows += [(60, None), (61, ""), (62, "\n\n"), (63, "a line that many documents share\r\n" * 500), (64, "x" * 200_000)]
+    rows.append((-1, "\n".join(["a line that many documents share", *(f"line {k} of a long text" for k in range(50_000))])))
     got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in drop_repeated_lines(documents(rows)).collect()}
     assert got == expected(rows)
 
