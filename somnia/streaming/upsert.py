@@ -8,6 +8,9 @@ runs, so arrival order does not matter.  After ``MOST_RUNS`` runs they are
 merged into one: a batch writes in proportion to its own rows, and the table is
 rewritten only now and then.
 
+Each batch also carries forward how many predictions every class name has had,
+so a board of the classes needs the people's latest rows and one small table.
+
 Rows whose file is not listed yet wait in ``waiting/b=<batch>`` and are tried
 again with the next batch.  Every batch ends by writing its head, the list of
 current runs.  All its folders are written with overwrite, so a batch replayed
@@ -66,6 +69,17 @@ def read_runs(spark: SparkSession, table: str, runs: list[str]) -> DataFrame:
     return latest_of(rows.withColumnRenamed("person_id", "id"))
 
 
+def predictions_by_name(rows: DataFrame) -> DataFrame:
+    """Rows per predicted name; an empty name counts as null."""
+    name = F.nullif(F.col("predicted_disorder_name"), F.lit(""))
+    return rows.groupBy(name.alias("predicted_disorder_name")).agg(F.count(F.lit(1)).alias("predictions"))
+
+
+def read_name_counts(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """Predictions per name up to and including a committed batch."""
+    return spark.read.schema("predicted_disorder_name string, predictions long").parquet(f"{table}/names/b={batch_id}")
+
+
 def merge_batch(
     spark: SparkSession, table: str, rows: DataFrame, files: DataFrame, batch_id: int, most_runs: int = MOST_RUNS
 ) -> None:
@@ -81,7 +95,13 @@ def merge_batch(
             f"{table}/waiting/b={batch_id}"
         )
         runs = [*runs, f"runs/b={batch_id}"]
-        latest_of(keyed_rows(arriving, files)).write.mode("overwrite").parquet(f"{table}/{runs[-1]}")
+        keyed = keyed_rows(arriving, files)
+        latest_of(keyed).write.mode("overwrite").parquet(f"{table}/{runs[-1]}")
+        names = predictions_by_name(keyed)
+        if before >= 0:
+            names = names.union(read_name_counts(spark, table, before))
+        names = names.groupBy("predicted_disorder_name").agg(F.sum("predictions").alias("predictions"))
+        names.coalesce(1).write.mode("overwrite").parquet(f"{table}/names/b={batch_id}")
     finally:
         arriving.unpersist()
     if len(runs) > most_runs:
@@ -121,3 +141,21 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     if not runs:
         raise FileNotFoundError(f"no committed batch under {table}")
     return read_runs(spark, table, runs)
+
+
+def read_board(spark: SparkSession, table: str) -> DataFrame:
+    """How many people stand at each predicted class as of the last committed batch.
+
+    One row per name that any prediction has had: ``persons`` whose latest
+    prediction it is (0 if all have moved on) and all its ``predictions``.
+    """
+    batch, runs = committed_runs(spark, table)
+    if not runs:
+        raise FileNotFoundError(f"no committed batch under {table}")
+    standing = predictions_by_name(read_runs(spark, table, runs)).select(
+        F.col("predicted_disorder_name").alias("name"), F.col("predictions").alias("persons")
+    )
+    names = read_name_counts(spark, table, batch)
+    return names.join(standing, names["predicted_disorder_name"].eqNullSafe(standing["name"]), "left").select(
+        "predicted_disorder_name", F.coalesce("persons", F.lit(0)).cast("long").alias("persons"), "predictions"
+    )

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from somnia.operators import features as FE
 from somnia.operators import models as MO
+from somnia.plans.tuning import STRENGTHS, tune_logistic
+from somnia.session import fresh_folder
+from somnia.sources.models import model_load
 from somnia.spec import HEALTH
 
 
@@ -173,3 +176,17 @@ def test_concurrent_tasks_run_in_their_own_scheduler_pools(spark):
         {name: (lambda: sc.getLocalProperty("spark.scheduler.pool")) for name in ("forest", "boosting")}, spark
     )
     assert out == {"forest": "forest", "boosting": "boosting"}
+
+
+def test_tuning_picks_one_strength_and_saves_its_model(spark):
+    rows = subject_rows(spark).withColumn("h", F.col("person_id") * 7)
+    path = fresh_folder(spark, "tuned")
+    report = sorted(tune_logistic(rows, path).collect())
+    assert tuple(r.strength for r in report) == STRENGTHS
+    (best,) = (r for r in report if r.chosen)
+    assert best.mean_accuracy == max(r.mean_accuracy for r in report)
+    assert all(r.worst_accuracy <= r.mean_accuracy and (r.test_accuracy is None) != r.chosen for r in report)
+    scored = model_load(path).transform(rows.where("side = 'test'"))
+    right = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
+    # Half of the test persons have no occupation, which no train person lacks; each label is a third of them.
+    assert right == best.test_accuracy > 1 / 3

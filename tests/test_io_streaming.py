@@ -234,6 +234,21 @@ def test_upsert_runs_replay_and_merge(spark):
     assert len(latest()) == 199 and latest()[7] == "new7"
 
 
+def test_board_counts_people_and_predictions_per_class(spark):
+    files = spark.createDataFrame([(f"f{d}", dt.datetime(2026, 3, d), HEADER) for d in (1, 2, 3)], FILES)
+    table = tempfile.mkdtemp(prefix="board-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"
+    batches = [
+        [("f2", 1, "1", "B"), ("f2", 2, "2", "B"), ("f2", 3, "junk", "B")],
+        [("f1", 1, "1", "A"), ("f1", 2, "3", "A"), ("f9", 1, "3", "B")],  # older rows arrive late, one of an unlisted file
+        [("f3", 1, "3", ""), ("f3", 2, "2", None)],
+    ]
+    for batch, data in enumerate(batches):
+        for _ in range(2):  # every batch is replayed once
+            upsert.merge_batch(spark, table, prediction_rows(spark, data), files, batch, most_runs=2)
+    board = {r.predicted_disorder_name: (r.persons, r.predictions) for r in upsert.read_board(spark, table).collect()}
+    assert board == {"A": (0, 2), "B": (1, 2), None: (2, 2)}
+
+
 def test_running_upsert_sees_files_listed_later(spark):
     root = tempfile.mkdtemp(prefix="ups-", dir=spark.conf.get("spark.checkpoint.dir"))
     landing, table = f"{root}/in", f"{root}/t"
