@@ -15,6 +15,9 @@ How it works:
    pairs do, with one pair per text.
 4. Each remaining pair is verified by its exact weighted Jaccard similarity,
    and verified pairs are joined into classes.
+5. An estimate can prefer a text that fails this test to one that passes.  So
+   every group of candidates that is still in several classes is compared
+   exactly, until no two of its classes hold a similar pair.
 
 Equal texts are classed by a 128-bit hash first and never paired.
 """
@@ -182,7 +185,11 @@ def spanning_pairs(codes: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct texts that may be near duplicates, about one per text and bucket."""
+    """Pairs (a, b) of distinct texts that may be near duplicates, about one per text and bucket.
+
+    ``part`` names the group of texts that a pair helps to connect, the same
+    for the same texts in several buckets, and ``size`` counts them.
+    """
     rows = texts.select("doc_id", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     sizes = stored(sizes, "buckets")
@@ -212,7 +219,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return (
         members.repartition("band", "block")
         .sortWithinPartitions("band", "block", "doc_id")
-        .mapInPandas(pairs, "a long, b long")
+        .mapInPandas(pairs, "part long, size int, a long, b long")
         .distinct()
     )
 
@@ -222,10 +229,19 @@ def _pairs_of(rows: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
     codes = np.frombuffer(b"".join(rows["codes"]), np.uint16).reshape(len(rows), SAMPLES)
     found, start = [], 0
     for end in cuts:
-        found += [(ids[start + i], ids[start + j]) for i, j in spanning_pairs(codes[start:end])]
+        reached = set()
+        for i, j in spanning_pairs(codes[start:end]):
+            # A tree is walked whole before the next one starts.
+            found.append((start + i, start + j, i not in reached))
+            reached |= {i, j}
         start = end
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pd.DataFrame({"a": pairs.min(1), "b": pairs.max(1)})
+    edges = np.array(found, np.int64).reshape(-1, 3)
+    pairs, tree = ids[edges[:, :2]], np.cumsum(edges[:, 2]) - 1
+    first = np.flatnonzero(edges[:, 2])
+    names = mix(pairs.astype(np.uint64))
+    part = np.add.reduceat(names[:, 1], first) + names[first, 0] if len(first) else np.zeros(0, np.uint64)
+    size = np.bincount(tree, minlength=len(first)) + 1
+    return pd.DataFrame({"part": part.view(np.int64)[tree], "size": size[tree].astype(np.int32), "a": pairs.min(1), "b": pairs.max(1)})
 
 
 def similarity(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray]) -> float:
@@ -236,29 +252,94 @@ def similarity(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray
     return shared / joint if joint else 0.0
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").join(bounded_broadcast(ids.distinct()), "doc_id", "left_semi")
+
+
+def _shingled(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for _, words, bounds in hashed_words(texts):
+        for i in range(len(bounds) - 1):
+            yield weighted_shingles(words[bounds[i] : bounds[i + 1]], idf)
+
+
 def verified_links(docs: DataFrame, pairs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
-    needed = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     joined = pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").join(
         texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"
     )
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sides.append(
-                    weighted_shingles(words[bounds[i] : bounds[i + 1]], idf)
-                    for _, words, bounds in hashed_words(batch.column(name))
-                    for i in range(len(bounds) - 1)
-                )
+            sides = [_shingled(batch.column(name), idf) for name in ("text_a", "text_b")]
             alike = [similarity(x, y) >= threshold for x, y in zip(*sides, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def joining_pairs(sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Similar pairs that join the classes of a group, until no two classes hold another one.
+
+    ``sets`` has the weighted shingles of each text.  A text is compared with
+    all others at once, through the lists of texts that hold its shingles.
+    """
+    n = len(sets)
+    bounds = np.concatenate([[0], np.cumsum([len(names) for names, _ in sets])])
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    weights = np.concatenate([w for _, w in sets])
+    _, term, holders = np.unique(np.concatenate([names for names, _ in sets]), return_inverse=True, return_counts=True)
+    first = np.cumsum(holders) - holders
+    order = np.argsort(term, kind="stable")
+    holder, held = owner[order], weights[order]
+    total = np.bincount(owner, weights, minlength=n)
+
+    def similarities(i: int) -> np.ndarray:
+        own = slice(bounds[i], bounds[i + 1])
+        times = holders[term[own]]
+        at = np.repeat(first[term[own]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        shared = np.bincount(holder[at], np.minimum(np.repeat(weights[own], times), held[at]), minlength=n)
+        return shared / (total + total[i] - shared)
+
+    _, label, members = np.unique(classes, return_inverse=True, return_counts=True)
+    found = []
+    # Of any two classes, one is not the largest: its texts meet all others.
+    for i in np.flatnonzero(label != members.argmax()):
+        apart = label != label[i]
+        if not apart.any():
+            break
+        for j in np.flatnonzero(apart & (similarities(i) >= threshold)):
+            if label[j] != label[i]:
+                found.append((int(i), int(j)))
+                label[label == label[j]] = label[i]
+    return found
+
+
+def missing_links(docs: DataFrame, pairs: DataFrame, classes: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Links between the ``classes`` of texts that ``pairs`` would connect but verification left apart.
+
+    A group of two texts needs no second look: its only pair was verified.
+    """
+    members = pairs.where("size > 2").select("part", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = stored(
+        members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "part", "doc_id", F.coalesce("component", "doc_id").alias("class_id")
+        ),
+        "group-members",
+    )
+    apart = members.groupBy("part").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+    members = stored(members.join(bounded_broadcast(stored(apart.select("part"), "open-groups")), "part"), "group-members")
+    texts = _texts_of(docs, members.select("doc_id")).join(bounded_broadcast(members), "doc_id")
+
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [s for chunk in group.column("text").chunks for s in _shingled(chunk, idf)]
+        ids = group.column("doc_id").to_numpy()
+        found = np.array(joining_pairs(sets, group.column("class_id").to_numpy(), threshold), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    return texts.select("part", "doc_id", "class_id", "text").groupBy("part").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the smallest id of its class.
 
@@ -276,8 +357,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     first = stored(copies, "texts")
     texts = stored(drawn.where("bands is not null").join(first.select("doc_id"), "doc_id", "left_semi"), "sketches")
     pairs = stored(candidate_pairs(texts), "pairs")
-    links = verified_links(docs, pairs, idf, threshold)
-    classes = connected_components(links)
+    classes = stored(connected_components(verified_links(docs, pairs.select("a", "b").distinct(), idf, threshold)), "classes")
+    missing = stored(missing_links(docs, pairs, classes, idf, threshold), "links")
+    if not missing.isEmpty():
+        classes = connected_components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(missing))
     named = stored(
         first.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
             "h1", "h2", F.coalesce("component", "doc_id").alias("class_id")

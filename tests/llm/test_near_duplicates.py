@@ -35,6 +35,19 @@ def test_exact_and_near_copies_share_a_class(documents):
     assert "key" in kept.columns
 
 
+def test_large_group_of_edited_copies_is_one_class(documents):
+    rng = random.Random(4)
+    base = made_up_text(rng, 300).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 2001):
+        # Five moved words: similarity 0.84 to the first text, 0.73 among the copies.
+        words = list(base)
+        for at in rng.sample(range(5, 295, 6), 5):
+            words[at] = rng.choice(base)
+        rows.append((i, " ".join(words)))
+    assert set(classes(documents(rows)).values()) == {0}
+
+
 def test_odd_texts(documents):
     long = "word " * 300_000
     rows = [(1, None), (2, ""), (3, "..."), (4, "..."), (5, "one two"), (6, "One, two!"), (7, "one three"), (8, long), (9, long + "end")]
