@@ -42,9 +42,10 @@ OTHER_NAMES = {
     "cookies", "disqus", "footer", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-# Strength of the page's own markup, and of the smoothness edges.  Markup is
-# worth more than all edges of a block, so they decide only unmarked blocks.
-MARKUP = 6.0
+# Strength of the page's own markup, and of the smoothness edges.  Markup adds
+# to the classifier's cost of at most 9.2, so a block that clearly looks
+# otherwise, or whose neighbours do, is not bound by it.
+MARKUP = 3.0
 NEXT_EDGE, SAME_PARENT_EDGE = 0.5, 0.5
 
 
@@ -66,7 +67,7 @@ def _zone(tag: str, attributes: str, zone: int) -> int:
             names.update(_SPLIT.split("".join(found).lower()))
     if tag in OTHER_TAGS or (names & OTHER_NAMES and tag not in ("html", "body")):
         return -1
-    return 1 if zone == 0 and tag in CONTENT_TAGS else zone
+    return 1 if tag in CONTENT_TAGS else zone
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -146,7 +147,7 @@ def content_blocks(blocks: list[Block], likely: np.ndarray) -> np.ndarray:
     """
     zone = np.array([b.zone for b in blocks])
     p = np.clip(likely, 1e-4, 1 - 1e-4)
-    pull = np.log(p / (1 - p)) + np.where(zone == 0, 0.0, zone * (MARKUP + 10.0))
+    pull = np.log(p / (1 - p)) + MARKUP * zone
     last: dict[int, int] = {}
     edges = []
     for i, block in enumerate(blocks):

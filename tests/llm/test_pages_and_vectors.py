@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from somnia.llm import vector_search
-from somnia.llm.main_text import fit_block_classifier, main_text, minimum_cut, page_blocks
+from somnia.llm.main_text import content_blocks, fit_block_classifier, main_text, minimum_cut, page_blocks
 from somnia.llm.url_filter import judge_urls, url_host, url_path
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -34,6 +34,13 @@ def test_scripts_with_comparisons_and_quotes_hide_no_text():
     assert [b.text for b in page_blocks(html)] == ["First.", "It's second."]
 
 
+def test_classifier_and_neighbours_can_overrule_markup():
+    blocks = page_blocks("<div class='layout with-sidebar'><p>Long text.<p>Short.<p>Long text.<p>Menu</div>")
+    assert content_blocks(blocks, np.array([0.999, 0.88, 0.999, 0.1])).tolist() == [True, True, True, False]
+    inner = page_blocks("<div class='with-sidebar'><p>Links<article><p>Text.<p class=share>Share</article></div>")
+    assert [b.zone for b in inner] == [-1, 1, -1]
+
+
 def test_minimum_cut_is_minimal():
     rng = np.random.default_rng(1)
     for _ in range(30):
