@@ -27,7 +27,16 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _SPLIT = re.compile(r"[^a-z]+")
 
 # Elements whose content is never text of the page.
-SKIPPED = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select", "button"}
+SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "textarea", "select", "button"}
+# Raw text: without an end tag, the rest of the page belongs to them.
+RAW = {"script", "style"}
+_SAME_KIND = {
+    tag: re.compile(
+        rf"""<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?){tag}(?=[\s/>])((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+        re.DOTALL | re.IGNORECASE,
+    )
+    for tag in SKIPPED - RAW
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -70,6 +79,25 @@ def _zone(tag: str, attributes: str, zone: int) -> int:
     return 1 if tag in CONTENT_TAGS else zone
 
 
+def _closed(tag: str, attributes: str) -> bool:
+    return tag == "svg" and attributes.endswith("/")
+
+
+def _element_ends(html: str, tag: str, start: int) -> dict[int, int]:
+    """Where the elements of one kind end, by the end of their start tag; those without an end tag are left out."""
+    ends: dict[int, int] = {}
+    inside = [start]
+    for match in _SAME_KIND[tag].finditer(html, start):
+        if match[2] is None:
+            continue
+        if not match[2]:
+            if not _closed(tag, match[3]):
+                inside.append(match.end())
+        elif inside:
+            ends[inside.pop()] = match.end()
+    return ends
+
+
 def page_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space evened out."""
     blocks: list[Block] = []
@@ -77,6 +105,7 @@ def page_blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     elements = linked = at = 0
     links = 0
+    ends: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal linked
@@ -112,10 +141,15 @@ def page_blocks(html: str) -> list[Block]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag in SKIPPED:
+        elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
-        elif tag not in VOID:
+        elif tag in SKIPPED:
+            if not _closed(tag, match[3]):
+                if tag not in ends:
+                    ends[tag] = _element_ends(html, tag, at)
+                at = ends[tag].get(at, at)
+        elif tag not in VOID and tag != "head":  # the end tag of head may be left out, and all its elements are skipped
             if stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
                 stack.pop()
             elements += 1

@@ -34,6 +34,17 @@ def test_scripts_with_comparisons_and_quotes_hide_no_text():
     assert [b.text for b in page_blocks(html)] == ["First.", "It's second."]
 
 
+def test_missing_end_tags_hide_no_text():
+    def texts(html):
+        return [b.text for b in page_blocks(html)]
+
+    assert texts("<head><title>x</title><body><article>One.</article>") == ["One."]
+    assert texts("<p>One.<svg/><p>Two.<svg width='1' /><p>Three.<svg><svg><text>no</text></svg>no</svg><p>Four.") == ["One.", "Two.", "Three.", "Four."]
+    assert texts("<p>One.<svg><p>Two.<svg><text>no</text></svg><p>Three.") == ["One.", "Two.", "Three."]
+    assert texts("<p>One.<style>p{}<p>no") == ["One."]
+    assert len(texts("<button>b" * 20_000)) == 20_000
+
+
 def test_classifier_and_neighbours_can_overrule_markup():
     blocks = page_blocks("<div class='layout with-sidebar'><p>Long text.<p>Short.<p>Long text.<p>Menu</div>")
     assert content_blocks(blocks, np.array([0.999, 0.88, 0.999, 0.1])).tolist() == [True, True, True, False]
