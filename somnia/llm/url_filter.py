@@ -1,7 +1,7 @@
 """URL verdicts from fixed rules and a labelled tree of path templates.
 
-Only DataFrame functions.  Per host, the tree grows level by level: a path
-segment that takes too many values under its parent becomes a wildcard.
+Only DataFrame functions.  Per host, the tree grows down to the last segment of
+every path: a segment that takes too many values under its parent becomes a wildcard.
 Literal branches whose labels do not differ from their siblings' are merged,
 and templates with too large a smoothed share of bad pages are rejected.
 """
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from somnia.operators.joins import bounded_broadcast
 from somnia.session import stored
 
-# Levels of the tree; all deeper segments together make one more wildcard.
-LEVELS = 4
 # A segment is variable when its parent has more values than this and at
 # least one value per so many addresses.
 MOST_LITERALS = 16
@@ -71,26 +69,54 @@ def path_templates(pages: DataFrame) -> DataFrame:
 
     ``template`` is the generalised path; ``parent`` is the same without its
     last literal segment, the branch that siblings share.
+
+    A branch can hold a wildcard only at a depth where its paths have more
+    than ``MOST_LITERALS`` values.  Every round goes straight to the first such
+    depth of each branch, and a branch without one is finished at once, so the
+    rounds do not follow the length of the paths.
     """
     named = F.filter(F.split("path", "/"), lambda s: s != "")
     parts = F.transform(named, lambda s: F.when(s.rlike(NUMBER), F.lit(WILDCARD)).otherwise(s))
-    tree = pages.withColumn("parts", parts).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    for level in range(LEVELS):
-        part = F.get("parts", F.lit(level))
-        values = tree.where(part.isNotNull()).groupBy("host", "template", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    columns = [*pages.columns, "parent", "template"]
+    tree = stored(pages.withColumn("parts", parts).withColumn("template", F.lit("")).withColumn("parent", F.lit("")), "page-tree")
+    finished = None
+    while True:
+        values = tree.select("host", "template", F.posexplode("parts").alias("depth", "part")).distinct()
+        wide = values.groupBy("host", "template", "depth").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_LITERALS)
+        wide = _lookup(wide.groupBy("host", "template").agg(F.min("depth").alias("depth")), "wide-branches")
+        tree = tree.join(wide, ["host", "template"], "left")
+        ahead = F.coalesce("depth", F.size("parts"))
+        tree = _with_literals(tree, F.slice("parts", F.lit(1), ahead), F.slice("parts", ahead + 1, F.size("parts")))
+        ends = tree.where(F.size("parts") == 0).select(columns)
+        finished = ends if finished is None else finished.union(ends)
+        tree = tree.where(F.size("parts") > 0).drop("depth")
+        if wide.isEmpty():
+            return finished
+        part = F.get("parts", F.lit(0))
+        values = tree.groupBy("host", "template", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
         branches = values.groupBy("host", "template").agg(
             ((F.count(F.lit(1)) > MOST_LITERALS) & (F.count(F.lit(1)) * ADDRESSES_PER_VALUE >= F.sum("n"))).alias("variable")
         )
-        branches = _lookup(branches.where("variable"), "variable-branches")
-        name = F.when(F.col("variable"), F.lit(WILDCARD)).otherwise(part)
-        longer = F.concat("template", F.lit("/"), name)
-        tree = tree.join(branches, ["host", "template"], "left").select(
-            *[c for c in tree.columns if c not in ("template", "parent")],
-            F.when(part.isNull() | F.col("variable"), F.col("parent")).otherwise(F.col("template")).alias("parent"),
-            F.when(part.isNull(), F.col("template")).otherwise(longer).alias("template"),
+        tree = tree.join(_lookup(branches.where("variable"), "variable-branches"), ["host", "template"], "left")
+        tree = tree.select(
+            *pages.columns,
+            F.when(F.col("variable"), F.col("parent")).otherwise(F.col("template")).alias("parent"),
+            F.concat("template", F.lit("/"), F.when(F.col("variable"), F.lit(WILDCARD)).otherwise(part)).alias("template"),
+            F.slice("parts", F.lit(2), F.size("parts")).alias("parts"),
         )
-    deeper = F.size("parts") > LEVELS
-    return tree.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("parts")
+        tree = stored(tree, "page-tree")
+
+
+def _with_literals(tree: DataFrame, names: Column, rest: Column) -> DataFrame:
+    """Lengthen the templates by the segments ``names``, and leave ``rest`` to come."""
+
+    def longer(segments: Column) -> Column:
+        return F.concat("template", F.array_join(F.transform(segments, lambda s: F.concat(F.lit("/"), s)), ""))
+
+    all_but_last = F.slice(names, F.lit(1), F.greatest(F.size(names) - 1, F.lit(0)))
+    return tree.withColumns(
+        {"parent": F.when(F.size(names) > 0, longer(all_but_last)).otherwise(F.col("parent")), "template": longer(names), "parts": rest}
+    )
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:

@@ -88,6 +88,16 @@ def test_rules_then_templates(spark):
     assert judge_urls(pages.limit(0), labels, {}).collect() == []
 
 
+def test_deep_branches_are_judged_apart(spark):
+    rows = [(i, f"http://a.org/a/b/c/d/{'spam' if i % 2 else 'news'}/x{i}/end") for i in range(80)]
+    rows += [(100 + i, "http://b.org" + "/a" * i) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "page_id long, bad int")
+    got = {r.page_id: (r.template, r.verdict) for r in judge_urls(pages, labels, {}).collect()}
+    assert all(got[i] == (("/a/b/c/d/spam/*/end", "block") if i % 2 else ("/a/b/c/d/news/*/end", "allow")) for i in range(80))
+    assert all(got[100 + i] == ("/a" * i, "allow") for i in range(200))
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 20)
