@@ -13,6 +13,7 @@ from somnia.llm.packing import pack_batches
 from somnia.llm.quality import QualityModel, fit_quality_model
 from somnia.llm.secret_scan import fit_secret_network, labelled_findings, secret_findings
 from somnia.llm.sharding import assign_shards
+from somnia.llm.toxicity import fit_toxicity_model
 from somnia.llm.url_filter import judge_urls
 from somnia.llm.vector_search import exact_top_k
 from somnia.sources.tables import table_path
@@ -123,3 +124,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     vectors = corpus_table(spark, data_dir, "embeddings")
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, and whether its label was held out: a fixed fifth of all documents."""
+    docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = fit_toxicity_model(docs, labels.where(~apart).select("doc_id", F.col("toxic").alias("label")))
+    scored = docs.select("doc_id", apart.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
