@@ -6,6 +6,8 @@ through a double, so long numbers keep their exact meaning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 SIGNED_DIGITS = r"\A-?[0-9]+\z"
 # Sign and ASCII digits, with nothing else.
 SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
+# The same, short enough for any long.
+SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -21,6 +25,11 @@ _LONG_DIGITS = 19
 _FAR = 1 << 40
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def trim_spaces(col: Column) -> Column:
     """Remove leading and trailing space characters (only U+0020)."""
     return F.trim(col)
@@ -32,37 +41,42 @@ def strict_code(col: Column) -> Column:
     return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
 
 
-def _digits_and_point(t: Column) -> tuple[Column, Column]:
-    """The significant digits of a decimal number, and how many of them stand before the point."""
+def _parts(t: Column) -> Column:
+    """A decimal number's significant ``digits``, and how many of them stand before the ``point``."""
     whole = F.regexp_extract(t, r"\A[+-]?([0-9]*)", 1)
     fraction = F.regexp_extract(t, r"\.([0-9]*)", 1)
     exponent = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1)
-    power = F.when(exponent == "", F.lit(0)).otherwise(
-        F.coalesce(exponent.try_cast("long"), F.when(exponent.startswith("-"), F.lit(-_FAR)).otherwise(F.lit(_FAR)))
-    )
-    power = F.greatest(F.least(power, F.lit(_FAR)), F.lit(-_FAR))
-    every = F.concat(whole, fraction)
-    bare = F.regexp_replace(every, r"\A0+", "")
-    point = F.length(whole) + power - (F.length(every) - F.length(bare))
-    return F.regexp_replace(bare, r"0+\z", ""), point
+
+    def power(e: Column) -> Column:
+        far = F.when(e.startswith("-"), F.lit(-_FAR)).otherwise(F.lit(_FAR))
+        return F.when(e == "", F.lit(0)).otherwise(F.greatest(F.least(F.coalesce(e.try_cast("long"), far), F.lit(_FAR)), F.lit(-_FAR)))
+
+    def parts(p: Column) -> Column:
+        every = F.concat(p["whole"], p["fraction"])
+        bare = F.regexp_replace(every, r"\A0+", "")
+        point = F.length(p["whole"]) + p["power"] - (F.length(every) - F.length(bare))
+        return F.struct(F.regexp_replace(bare, r"0+\z", "").alias("digits"), point.alias("point"))
+
+    return once(F.struct(whole.alias("whole"), fraction.alias("fraction"), once(exponent, power).alias("power")), parts)
 
 
 def truncated(t: Column) -> Column:
     """A decimal number's text truncated toward zero as a long; null when out of range."""
-    digits, point = _digits_and_point(t)
-    places = F.least(F.greatest(point, F.lit(0)), F.lit(_LONG_DIGITS)).cast("int")
-    sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    kept = F.rpad(F.substring(digits, F.lit(1), places), places, F.lit("0"))
-    return (
-        F.when((digits == "") | (point <= 0), F.lit(0).cast("long"))
-        .when(point <= _LONG_DIGITS, F.concat(sign, kept).try_cast("long"))
-    )
+
+    def kept(p: Column) -> Column:
+        places = F.least(F.greatest(p["point"], F.lit(0)), F.lit(_LONG_DIGITS)).cast("int")
+        sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        number = F.concat(sign, F.rpad(F.substring(p["digits"], F.lit(1), places), places, F.lit("0")))
+        none = (p["digits"] == "") | (p["point"] <= 0)
+        return F.when(none, F.lit(0).cast("long")).when(p["point"] <= _LONG_DIGITS, number.try_cast("long"))
+
+    return once(_parts(t), kept)
 
 
 def decimal_places(t: Column) -> Column:
     """How many digits a decimal number has after its point, trailing zeros aside."""
-    digits, point = _digits_and_point(t)
-    return F.when(digits == "", F.lit(0)).otherwise(F.greatest(F.length(digits) - point, F.lit(0)))
+    places = lambda p: F.when(p["digits"] == "", F.lit(0)).otherwise(F.greatest(F.length(p["digits"]) - p["point"], F.lit(0)))
+    return once(_parts(t), places)
 
 
 def truncated_long(col: Column, missing: int = -1) -> Column:
@@ -72,7 +86,8 @@ def truncated_long(col: Column, missing: int = -1) -> Column:
     infinities and values outside the long range give ``missing``.
     """
     t = trim_spaces(col)
-    return F.coalesce(F.when(t.rlike(DECIMAL_NUMBER), truncated(t)), F.lit(missing)).cast("long")
+    other = once(t, lambda t: F.when(t.rlike(DECIMAL_NUMBER), truncated(t)))
+    return F.coalesce(F.when(t.rlike(SHORT_INTEGER), t.try_cast("long")).otherwise(other), F.lit(missing)).cast("long")
 
 
 def finite_double(t: Column) -> Column:

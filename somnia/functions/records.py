@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,53 +31,75 @@ INTAKE_TYPES = (
 INTAKE_COLUMNS = tuple(name for name, _ in INTAKE_TYPES)
 
 
-def wire_schema(fields: Iterable[tuple[str, T.DataType]], spec: RecordSpec = HEALTH) -> T.StructType:
-    """The JSON schema of a record, keyed by the spaced wire names."""
-    return T.StructType([T.StructField(spec.wire(name), dtype, True) for name, dtype in fields])
+# Text that Spark gives for a JSON value that is no text: a number, true or false, a list or an object.
+_OTHER_TOKEN = r'\A([\[{]|-?[0-9]|(true|false)\z|"[+-]?(NaN|Infinity)"\z)'
+# Everything up to the next number outside quotes, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|-(?![0-9])|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def decode_record(
-    value: Column,
+def _parsed(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that a whole text holds, in a list of one; null when there is none."""
+    # As the only element of a list, a record is malformed when anything follows it.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    records = F.from_json(listed, T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.transform(F.array(records), lambda r: F.when(F.size(r) == 1, F.get(r, F.lit(0))))
+
+
+def _of_token(token: Column, text: Column, key: str, dtype: T.DataType) -> Column:
+    """A field's value from its JSON token, or null when the token is of another type than the field."""
+    kind = F.schema_of_variant(token)
+    value = F.try_variant_get(token, "$", dtype.simpleString())
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return F.when(kind == "BIGINT", value)
+    number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    if not isinstance(dtype, T.StringType):
+        return F.when(number, value)
+    # A variant keeps a number's value, not its digits; these are read from the text with its numbers quoted.
+    quoted = _parsed(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), T.StructType([T.StructField(key, dtype)]))[0][key]
+    endless = value.isin("NaN", "Infinity", "-Infinity")
+    return F.when((kind == "STRING") | (number & endless), value).when(number, quoted)
+
+
+def decode_records(
+    df: DataFrame,
+    keep: Sequence[str] = (),
     fields: Iterable[tuple[str, T.DataType]] = INTAKE_TYPES,
     spec: RecordSpec = HEALTH,
-) -> list[Column]:
-    """Decode a UTF-8 JSON value into typed, snake_case columns.
-
-    Keys match exactly.  A field of the wrong JSON type (a string or 34.0 in
-    an integer field, true or an object in a text field) is null on its own; a
-    number in a text field is its written text.  Malformed text, an empty or
-    null value and a non-object top level leave every field null.  Bare NaN is
-    accepted as a number.
+) -> DataFrame:
+    """The ``keep`` columns of ``df``, and the typed, snake_case fields of the UTF-8 JSON records in its ``value``.
+
+    Fields come from the top-level object's own keys, matched exactly; the
+    last of equal keys counts.  A field of the wrong JSON type (a string or
+    34.0 in an integer field, true or an object in a text field) is null on its
+    own; a number in a text field is its written text.  Malformed text, an
+    empty or null value and a non-object top level leave every field null.
+    Bare NaN is accepted as a number.
+
+    Every record is parsed once.  Only where that leaves a token's type open (a
+    text that may be a number, a double that may be quoted, a key that occurs
+    twice) is it parsed again, into values that know their type.  Fields come
+    out of a generator, so that no filter on them repeats the parsing.
     """
-    fields = list(fields)
-    text = value.cast("string")
-    # As the only element of a list, a record is malformed when anything follows it.
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    records = F.from_json(listed, T.ArrayType(wire_schema(fields, spec)), options)
-    parsed = F.when(F.size(records) == 1, F.get(records, F.lit(0)))
-    out = []
-    for name, dtype in fields:
-        c = parsed.getField(spec.wire(name))
-        written = F.regexp_extract(text, rf'"{spec.wire(name)}"\s*:\s*("|[^\s,}}]+)', 1)
-        if isinstance(dtype, T.StringType):
-            c = _text_or_number(c, written)
-        elif isinstance(dtype, T.DoubleType):
-            # Spark also reads the quoted words NaN and Infinity as numbers.
-            c = F.when((F.isnan(c) | (F.abs(c) == F.lit(float("inf")))) & (written == '"'), F.lit(None)).otherwise(c)
-        out.append(c.alias(name))
-    return out
+    fields = [(name, spec.wire(name), dtype) for name, dtype in fields]
+    text = F.col("value").cast("string")
+    # Keys that come again, perhaps written with escapes.
+    keys = F.regexp_extract_all(text, F.lit(f'"({"|".join(key for _, key, _ in fields)})"'), F.lit(1))
+    again = F.transform(F.array(keys), lambda k: F.size(k) > F.size(F.array_distinct(k)))[0] | text.contains("\\u00")
 
-
-def _text_or_number(c: Column, written: Column) -> Column:
-    """A decoded text field; what Spark renders from other tokens is null, or the number as written.
-
-    ``written`` is the first quote or token after the field's key.  It is
-    looked at only where the decoded text could come from another token.
-    """
-    other = c.rlike(r'\A([\[{]|-?[0-9]|(true|false)\z|"[+-]?(NaN|Infinity)"\z)')
-    number = written.rlike(r"\A([+-]?(NaN|Infinity)|-?[0-9][0-9.eE+-]*)\z")
-    return F.when(~other | (written == '"'), c).when(number, written)
+    def doubtful(record: Column, key: str, dtype: T.DataType) -> Column:
+        if isinstance(dtype, T.StringType):
+            return F.coalesce(record[key].rlike(_OTHER_TOKEN), F.lit(False))
+        return F.coalesce(F.isnan(record[key]) | (F.abs(record[key]) == F.lit(float("inf"))), F.lit(False))
+
+    def checked(record: Column) -> Column:
+        tokens = _parsed(text, T.StructType([T.StructField(key, T.VariantType()) for _, key, _ in fields]))
+        typed = F.transform(tokens, lambda t: F.struct(*[_of_token(t[key], text, key, dtype).alias(key) for _, key, dtype in fields]))
+        open_types = [doubtful(record, key, dtype) for _, key, dtype in fields if isinstance(dtype, (T.StringType, T.DoubleType))]
+        doubt = reduce(or_, open_types, again)
+        return F.when(record.isNotNull() & doubt, typed[0]).otherwise(record)
+
+    schema = T.StructType([T.StructField(key, dtype) for _, key, dtype in fields])
+    return df.select(*keep, F.inline(F.transform(_parsed(text, schema), checked)).alias(*[name for name, _, _ in fields]))
 
 
 def encode_record(columns: Iterable[str], spec: RecordSpec = HEALTH) -> Column:

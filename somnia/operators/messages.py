@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnia.functions.numbers import is_missing_number
-from somnia.functions.records import INTAKE_COLUMNS, INTAKE_TYPES, decode_record
+from somnia.functions.records import INTAKE_COLUMNS, decode_records
 from somnia.spec import HEALTH, RecordSpec
 
 MESSAGE_KEY = ("partition", "offset")
@@ -19,7 +19,7 @@ def distinct_records(topic: DataFrame) -> DataFrame:
 
 def decode_messages(topic: DataFrame) -> DataFrame:
     """``(partition, offset)`` and the twelve typed intake fields of each record's JSON value."""
-    return topic.select(*MESSAGE_KEY, *decode_record(F.col("value"), INTAKE_TYPES))
+    return decode_records(topic, MESSAGE_KEY)
 
 
 def decode_distinct(topic: DataFrame) -> DataFrame:

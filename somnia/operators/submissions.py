@@ -7,19 +7,36 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnia.functions.numbers import DECIMAL_NUMBER, SIGNED_INTEGER, decimal_places, finite_double, trim_spaces, truncated
+from somnia.functions.numbers import DECIMAL_NUMBER, SIGNED_INTEGER, decimal_places, finite_double, once, trim_spaces, truncated
 from somnia.spec import HEALTH, NumberRule, RecordSpec
 
 
 def _number_errors(field: str, raw: Column, rule: NumberRule) -> Column:
-    """The first failing rule of a numeric field, or null; decided on the decimal text."""
-    t = trim_spaces(raw)
-    whole, places = truncated(t), decimal_places(t)
+    """The first failing rule of a numeric field, or null; decided on the decimal text.
+
+    A short plain number that obeys its bounds needs no further look.
+    """
+    digits = 0 if rule.step is None else -Decimal(rule.step).as_tuple().exponent
+    plain = rf"\A[0-9]{{1,9}}{'' if rule.integer or digits == 0 else rf'(\.[0-9]{{1,{digits}}})?'}\z"
+    value = raw.try_cast("double")
+    within = F.lit(True)
+    if rule.minimum is not None:
+        within &= value >= F.lit(rule.minimum)
+    if rule.maximum is not None:
+        within &= value <= F.lit(rule.maximum)
+    fine = F.coalesce(raw.rlike(plain) & within, F.lit(False))
+
+    def first_error(t: Column) -> Column:
+        return once(F.struct(truncated(t).alias("whole"), decimal_places(t).alias("places")), lambda n: _failed_rule(field, t, rule, n))
+
+    return F.when(~fine, once(trim_spaces(raw), first_error))
+
+
+def _failed_rule(field: str, t: Column, rule: NumberRule, number: Column) -> Column:
+    """The first rule that a trimmed text breaks, given its ``whole`` part and its decimal ``places``."""
+    whole, places = number["whole"], number["places"]
     negative = t.startswith("-") & ((whole != 0) | whole.isNull() | (places > 0))
-    checks: list[tuple[Column, str]] = [
-        (raw.isNull() | (t == ""), "missing"),
-        (~t.rlike(DECIMAL_NUMBER), "not_number"),
-    ]
+    checks: list[tuple[Column, str]] = [(t.isNull() | (t == ""), "missing"), (~t.rlike(DECIMAL_NUMBER), "not_number")]
     if rule.integer:
         checks.append((~t.rlike(SIGNED_INTEGER), "not_integer"))
     if rule.minimum is not None:

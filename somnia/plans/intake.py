@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from somnia.functions.records import decode_record, encode_record
+from somnia.functions.records import decode_records, encode_record
 from somnia.operators import features as FE
 from somnia.operators import messages as MS
 from somnia.plans.survey import encoded_survey
@@ -100,7 +100,7 @@ SURVEY_RECORD_TYPES = (
 def survey_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey rows encoded as intake JSON and decoded again with the intake rules."""
     msgs = replayed_survey(spark, data_dir)
-    return msgs.select(*decode_record(F.col("value"), SURVEY_RECORD_TYPES, HEALTH))
+    return decode_records(msgs, fields=SURVEY_RECORD_TYPES)
 
 
 

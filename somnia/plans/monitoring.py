@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from somnia.functions.labels import decode_label
 from somnia.functions.numbers import strict_code
-from somnia.functions.records import INTAKE_TYPES, decode_record
+from somnia.functions.records import decode_records
 from somnia.operators.drift import feature_drift
 from somnia.operators.joins import bounded_broadcast
 from somnia.operators.messages import MESSAGE_KEY, scorable
@@ -88,7 +88,7 @@ def intake_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train = keyed_trainable(spark, data_dir).where("side = 'train'")
     source = F.when(F.col("key").isNull(), F.lit("replay")).otherwise(F.lit("form"))
     topic = read_table(spark, data_dir, "topic_messages")
-    decoded = topic.select(*MESSAGE_KEY, source.alias("source"), *decode_record(F.col("value"), INTAKE_TYPES)).distinct()
+    decoded = decode_records(topic.withColumn("source", source), [*MESSAGE_KEY, "source"]).distinct()
     return feature_drift(train, scorable(decoded), HEALTH.numeric, HEALTH.categorical, ("form", "replay"))
 
 

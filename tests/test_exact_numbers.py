@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from somnia.functions.numbers import strict_code, truncated_long
-from somnia.functions.records import decode_record, encode_record
+from somnia.functions.records import decode_records, encode_record
 from somnia.functions.text import utc_text
 from somnia.operators.submissions import normalize_submissions, validate_submissions
 from somnia.plans import forms, intake
@@ -102,7 +102,7 @@ def test_intake_fields_follow_their_json_types(spark):
         "": (None, None, None),
     }
     df = spark.createDataFrame([(k,) for k in cases], "value string")
-    got = {r.value: (r.age, r.sleep_duration, r.gender) for r in df.select("value", *decode_record(F.col("value"), fields)).collect()}
+    got = {r.value: (r.age, r.sleep_duration, r.gender) for r in decode_records(df, ["value"], fields).collect()}
     assert got == cases
     odd = spark.createDataFrame([(float("inf"),), (float("nan"),), (1.5,)], "sleep_duration double")
     assert [json.loads(r.v)["Sleep Duration"] for r in odd.select(encode_record(["sleep_duration"]).alias("v")).collect()] == [None, None, 1.5]

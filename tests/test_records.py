@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 import math
+import random
 
 from pyspark.sql import functions as F
 
-from somnia.functions.records import INTAKE_COLUMNS, decode_record, encode_record
+from somnia.functions.records import INTAKE_COLUMNS, INTAKE_TYPES, decode_records, encode_record
 from somnia.operators import messages as MS
 from somnia.operators import submissions as SU
 
 
 def decode(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
-    return [r.asDict() for r in df.orderBy("i").select(*decode_record(F.col("value"))).collect()]
+    return [r.asDict() for r in decode_records(df.orderBy("i")).collect()]
 
 
 def test_decode_edge_cases(spark):
@@ -46,6 +47,33 @@ def test_decode_edge_cases(spark):
     assert rows[10]["occupation"] == "5"
 
 
+def as_typed(token, dtype):
+    """What a field of a type takes from a value that Python's parser read; numbers come as their written text."""
+    number = isinstance(token, tuple)
+    if dtype == "string":
+        return token[0] if number else token if isinstance(token, str) else None
+    if not number or (dtype != "double" and not token[0].lstrip("-").isdigit()):
+        return None
+    value = float(token[0]) if dtype == "double" else int(token[0])
+    return value if dtype == "double" or abs(value) < 2 ** (31 if dtype == "int" else 63) else None
+
+
+def test_nested_and_repeated_keys_equal_pythons_parser(spark):
+    # Damaged records, made up for the test.
+    tokens = ["1", "-7", "34.50", "1e2", "99999999999", "NaN", '"5a"', '"7"', '"NaN"', "true", "null", '{"Gender": 3, "Age": 4}', '["Age"]', '"a \\"Age\\": 5, 6"']
+    keys = ["Gender", "Age", "Sleep Duration", "x"]
+    rng = random.Random(8)
+    values = ["{" + ", ".join(f'"{rng.choice(keys)}" : {rng.choice(tokens)}' for _ in range(rng.randrange(6))) + "}" for _ in range(600)]
+    values += ['{"x":{"Gender":1},"Gender":"5a"}', '{"x":{"Gender":"y"},"Gender":true}', '{"x":{"Gender":"y"},"Gender":{"a":1}}']
+    written = {"parse_int": lambda t: (t,), "parse_float": lambda t: (t,), "parse_constant": lambda t: (t,)}
+    types = {name: dtype.simpleString() for name, dtype in INTAKE_TYPES}
+    for value, row in zip(values, decode(spark, values), strict=True):
+        record = json.loads(value, **written)
+        for name, key in (("gender", "Gender"), ("age", "Age"), ("sleep_duration", "Sleep Duration")):
+            want = as_typed(record.get(key), types[name])
+            assert repr(row[name]) == repr(want), (value, name)
+
+
 def test_rejects_and_scorable_partition_the_records(spark):
     values = [
         '{"Person ID": 1, "Age": 30, "Sleep Duration": 7.0, "Quality of Sleep": 6, "Physical Activity Level": 40,'
@@ -77,7 +105,7 @@ def test_encode_then_decode_round_trips(spark):
     for r in enc.collect():
         json.loads(r.value)  # strictly valid JSON
     types = [(c, df.schema[c].dataType) for c in cols]
-    back = enc.select(*decode_record(F.col("value"), types)).orderBy("person_id").collect()
+    back = decode_records(enc, fields=types).orderBy("person_id").collect()
     assert [tuple(r) for r in back] == [(1, 30, None, "Nurse, \"night\"", 3), (2, None, 6.5, "Ingénieure", None)]
     assert set(INTAKE_COLUMNS) >= {"person_id", "sleep_disorder_index"}
 
