@@ -13,6 +13,7 @@ from somnia.operators import results as R
 from somnia.operators.asof import latest_as_of
 from somnia.plans.forms import NORMALIZE_SUBMISSIONS_SQL, normalized_submissions
 from somnia.session import stored
+from somnia.sources.predictions import read_prediction_folder
 from somnia.sources.tables import PREDICTION_CELLS, read_table
 from somnia.spec import HEALTH
 
@@ -27,6 +28,12 @@ def prediction_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.usable_rows(files, rows).select("file_path", "line_no", "modified_at", *PREDICTION_CELLS)
 
 
+def scan_prediction_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data row of the usable files in a prediction folder, with its file's modification time."""
+    rows = R.usable_rows(*read_prediction_folder(spark, folder))
+    return rows.select("file_path", "line_no", "modified_at", *PREDICTION_CELLS)
+
+
 def coerce_logged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged id cell as the lookup reads it: a number truncated toward zero, else -1."""
     rows = read_table(spark, data_dir, "prediction_rows")

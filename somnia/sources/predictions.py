@@ -2,19 +2,21 @@
 
 ``read_prediction_folder`` returns two DataFrames shaped like the archived
 tables: one row per file (path, modification time, header line) and one row
-per data line (path, line number from 1, the six report cells as text).
-Files are read line by line and may be split over tasks; a line's number is
-its place in its part of the file plus the lines of the parts before.  Cells are mapped by the file's own header, so files with other or
-fewer columns keep null cells instead of shifted ones.  Empty files hold no
-header and no rows and are not listed.
+per data row (path, row number from 1, the six report cells as text).
+Rows are read as CSV records, so quoted cells may hold commas, quotes and line
+breaks; a row's number is its place among the file's records.  Cells are mapped
+by the file's own header, so files with other or fewer columns keep null cells
+instead of shifted ones.  Empty files hold no header and no rows and are not
+listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnia.operators.joins import bounded_broadcast
+from somnia.session import stored
 from somnia.sources.tables import PREDICTION_CELLS
 
 # Header names of the report cells, in the order of PREDICTION_CELLS.
@@ -28,50 +30,40 @@ CELL_HEADERS = (
 )
 
 
+def _scan(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+
+
 def read_prediction_folder(spark: SparkSession, path: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(files, rows)`` of every ``*.csv`` file under ``path`` (recursively).
 
-    ``file_path`` is made relative to ``root`` (default ``path``).
+    ``file_path`` is made relative to ``root`` (default ``path``).  Cells are
+    text, unchanged, and null when empty.  A file may end its lines with LF or
+    CRLF.  As a record can hold line breaks, each file is read by one task.
     """
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     base = (root or path).rstrip("/") + "/"
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(path)
-        .select(
-            F.regexp_replace(decoded, r"^.*?" + _escape(base.split("://")[-1]), "").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("part"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.monotonically_increasing_id().alias("id"),
-            "value",
-        )
-    )
-    parts = lines.groupBy("file_path", "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    numbered = lines.join(bounded_broadcast(parts), ["file_path", "part"]).withColumn(
-        "line_no", (F.col("id") - F.col("first") + F.col("before")).cast("int")
-    )
-    files = numbered.where("line_no = 0").select("file_path", "modified_at", F.col("value").alias("header"))
-    names = F.split("header", ",")
-    width = files.agg(F.max(F.size(names))).first()[0] or 1
-    csv_schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = (
-        numbered.where("line_no > 0 and value <> ''")
-        .join(bounded_broadcast(files.select("file_path", names.alias("names"))), "file_path")
-        .select("file_path", "line_no", "names", F.from_csv("value", csv_schema, {"escape": '"'}).alias("cells"))
-    )
-    cells = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
-    rows = parsed.select(
-        "file_path",
-        "line_no",
-        *[
-            F.when(F.array_position("names", h) > 0, F.element_at(cells, F.array_position("names", h).cast("int"))).alias(c)
-            for c, h in zip(PREDICTION_CELLS, CELL_HEADERS)
-        ],
-    )
-    return files, rows
+    file_path = F.regexp_replace(decoded, r"^.*?" + _escape(base.split("://")[-1]), "").alias("file_path")
+    place = F.monotonically_increasing_id().alias("place")
+
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    lines = _scan(spark).text(path).where("_metadata.file_block_start = 0").select(file_path, modified_at, place, "value")
+    files = lines.groupBy("file_path", "modified_at").agg(F.min_by("value", "place").alias("header"))
+    files = stored(files, "prediction-files")
+
+    width = files.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    records = _scan(spark).options(multiLine="true", quote='"', escape='"', header="false").schema(schema).csv(path)
+    in_file = Window.partitionBy("file_path").orderBy("place")
+    numbered = records.select(file_path, place, F.array(*records.columns).alias("cells")).withColumn("line_no", F.row_number().over(in_file) - 1)
+    names = files.select("file_path", F.split("header", ",").alias("names"))
+    parsed = numbered.where("line_no > 0").join(bounded_broadcast(names), "file_path")
+
+    def cell(header: str) -> Column:
+        at = F.array_position("names", header).cast("int")
+        return F.when(at > 0, F.nullif(F.get("cells", at - 1), F.lit("")))
+
+    return files, parsed.select("file_path", "line_no", *[cell(h).alias(c) for c, h in zip(PREDICTION_CELLS, CELL_HEADERS, strict=True)])
 
 
 def _escape(text: str) -> str:
