@@ -34,19 +34,6 @@ def decode_distinct(topic: DataFrame) -> DataFrame:
     return decode_messages(topic).distinct()
 
 
-def decode_distinct_stream(topic: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """``decode_distinct`` for a stream: stateful de-duplication on ``(partition, offset)``.
-
-    The state holds one key per record ever seen.  A Kafka source already
-    delivers each ``(partition, offset)`` once per checkpointed query, so a
-    stream read from Kafka passes ``deduplicate=False`` and keeps no state;
-    only a source that can repeat a record (a folder of archived copies)
-    needs it.
-    """
-    decoded = decode_messages(topic)
-    return distinct_records(decoded) if deduplicate else decoded
-
-
 def scorable_condition(spec: RecordSpec = HEALTH) -> Column:
     """Every numeric feature present and not NaN."""
     ok = None

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from somnia.operators import features as FE
 from somnia.operators import models as MO
 from somnia.plans.training import split_rows, test_side, train_side
-from somnia.session import artifact_folder
-from somnia.sources.models import model_save
+from somnia.session import artifact_folder, path_exists
+from somnia.sources.models import model_load, model_save
 from somnia.spec import HEALTH
 
 STRENGTHS = (0.0, 0.001, 0.01, 0.1)
@@ -82,4 +82,16 @@ def tune_logistic(rows: DataFrame, model_dir: str) -> DataFrame:
 
 def tune_and_refit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regularization strengths of the logistic model compared on five folds; saves the refitted winner."""
-    return tune_logistic(split_rows(spark, data_dir), artifact_folder(spark, data_dir, "tuned-logistic-model"))
+    return tune_logistic(split_rows(spark, data_dir), tuned_model_path(spark, data_dir))
+
+
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    return artifact_folder(spark, data_dir, "tuned-logistic-model")
+
+
+def saved_tuned_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The tuned model saved for these tables; tuned and saved first if missing."""
+    path = tuned_model_path(spark, data_dir)
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        tune_and_refit_logistic(spark, data_dir)
+    return model_load(path)

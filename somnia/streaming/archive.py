@@ -4,21 +4,15 @@ The stream de-duplicates on ``(partition, offset)``, decodes the JSON value
 into the twelve typed intake fields and appends each micro-batch to a
 Parquet folder.  Spark's file sink commits each batch in its own log and the
 checkpoint records consumed input, so a restart neither loses nor repeats a
-record.  The de-duplication state holds one small key per record; a Kafka
-source needs none (``deduplicate=False``), and for a very large folder
-source use the RocksDB state store provider.
+record.  De-duplication keeps ranges of offsets; a Kafka source needs none
+(``deduplicate=False``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnia.operators import messages as MS
-
-
-def archive_stream(topic: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """The decoding plan of a topic stream: distinct records, twelve typed fields."""
-    return MS.decode_distinct_stream(topic.select("partition", "offset", "value"), deduplicate)
+from somnia.streaming.offsets import decoded_stream
 
 
 def start_archive(
@@ -34,7 +28,7 @@ def start_archive(
     ``deduplicate=False`` for a source that never repeats a record (Kafka).
     """
     writer = (
-        archive_stream(topic, deduplicate)
+        decoded_stream(topic, deduplicate)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

@@ -7,6 +7,9 @@ time; the others are written as rejects with their reasons.  Both outputs of
 batch ``b`` go to ``batch=<b>`` folders written with overwrite, so a batch
 replayed after a failure replaces its own output: the sink holds each
 record exactly once.
+
+The model may come from a store of versions: every batch then takes the newest
+one, so a retrained model enters service between two batches.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from somnia.functions.labels import decode_label
 from somnia.functions.text import utc_iso_text
 from somnia.operators import messages as MS
 from somnia.sources.csv import csv_scan, csv_sink
+from somnia.sources.models import ModelStore
 from somnia.spec import HEALTH
+from somnia.streaming.offsets import decoded_stream
 
 ROWS_PER_FILE = 1_000_000
 
@@ -43,8 +48,7 @@ REPORT_SCHEMA = (
 )
 
 
-def decoded_stream(topic: DataFrame, deduplicate: bool = True) -> DataFrame:
-    return MS.decode_distinct_stream(topic.select("partition", "offset", "value"), deduplicate)
+VERSION_HEADER = "Model Version"
 
 
 def report_rows(scored: DataFrame, stamp) -> DataFrame:
@@ -69,7 +73,7 @@ def score_decoded(decoded: DataFrame, model: PipelineModel, stamp) -> DataFrame:
 
 def start_scoring(
     topic: DataFrame,
-    model: PipelineModel,
+    model: PipelineModel | ModelStore,
     sink: str,
     checkpoint: str,
     available_now: bool = True,
@@ -82,7 +86,8 @@ def start_scoring(
     Each report row is stamped with its micro-batch's start time, or with
     the fixed ISO-8601 text ``at`` when given.  ``deduplicate=False`` for a
     source that never repeats a record (Kafka): the stream then keeps no
-    state.
+    state.  With a ``ModelStore``, the newest version scores each batch and
+    every row names it.
     """
     batch_time = F.lit(at).cast("timestamp") if at else F.current_timestamp()
     decoded = decoded_stream(topic, deduplicate).withColumn("batch_time", batch_time)
@@ -94,11 +99,11 @@ def start_scoring(
             # model, which runs on all partitions of the batch.
             files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
             stamp = utc_iso_text(F.col("batch_time"))
-            report = score_decoded(batch, model, stamp)
-            csv_sink(
-                report.select(*[F.col(c).alias(h) for c, h in REPORT_HEADER]).repartition(files),
-                f"{sink}/predictions/batch={batch_id}",
-            )
+            version, fitted = model.current() if isinstance(model, ModelStore) else (None, model)
+            report = score_decoded(batch, fitted, stamp).select(*[F.col(c).alias(h) for c, h in REPORT_HEADER])
+            if version is not None:
+                report = report.withColumn(VERSION_HEADER, F.lit(version))
+            csv_sink(report.repartition(files), f"{sink}/predictions/batch={batch_id}")
             rejects = MS.rejects(batch).withColumn("missing", F.concat_ws(";", "missing"))
             csv_sink(rejects.repartition(files), f"{sink}/rejects/batch={batch_id}")
         finally:
@@ -115,6 +120,12 @@ def read_predictions(spark: SparkSession, sink: str) -> DataFrame:
     return rows.select(*[F.col(h).alias(c) for c, h in REPORT_HEADER])
 
 
+def read_versioned_predictions(spark: SparkSession, sink: str) -> DataFrame:
+    """The prediction rows of a stream with a ``ModelStore``, each with its ``batch`` and ``model_version``."""
+    rows = csv_scan(spark, f"{sink}/predictions", f"{REPORT_SCHEMA}, `{VERSION_HEADER}` int, batch long")
+    return rows.select(*[F.col(h).alias(c) for c, h in REPORT_HEADER], "batch", F.col(VERSION_HEADER).alias("model_version"))
+
+
 def read_rejects(spark: SparkSession, sink: str) -> DataFrame:
     rows = csv_scan(spark, f"{sink}/rejects", "partition int, offset long, reason string, missing string, batch long")
     return rows.select("partition", "offset", "reason", F.split("missing", ";").alias("missing"))

@@ -8,14 +8,17 @@ import math
 import pathlib
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from somnia.operators import features as FE
 from somnia.operators import models as MO
+from somnia.operators.messages import decode_distinct
 from somnia.sources.csv import csv_scan, csv_scan_null_tokens, csv_sink
 from somnia.sources.models import model_load, model_save
-from somnia.sources.tables import PREDICTION_ROWS_SCHEMA, SURVEY_SCHEMA
+from somnia.sources.tables import PREDICTION_ROWS_SCHEMA, SURVEY_SCHEMA, TOPIC_SCHEMA
 from somnia.streaming import archive, scoring, upsert
+from somnia.streaming.offsets import decoded_stream
 from somnia.streaming.sources import folder_stream, run_available, topic_stream
 from somnia.spec import HEALTH
 
@@ -103,7 +106,7 @@ def test_archive_stream_survives_restart_without_repeats(spark):
     out = archive.read_archive(spark, sink)
     keys = [(r.partition, r.offset) for r in out.collect()]
     assert len(keys) == len(set(keys)) == 70
-    batch = archive.archive_stream(topic_rows(spark, 0, 70))
+    batch = decode_distinct(topic_rows(spark, 0, 70))
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
 
@@ -112,8 +115,8 @@ def test_stateless_archive_for_sources_that_never_repeat(spark):
     landing, sink, ckpt = f"{root}/in", f"{root}/out/data", f"{root}/out/checkpoint"
     topic_rows(spark, 0, 30).repartition(2).write.mode("append").parquet(landing)
     stream = topic_stream(spark, landing)
-    assert "Deduplicate" in archive.archive_stream(stream)._jdf.queryExecution().analyzed().toString()
-    assert "Deduplicate" not in archive.archive_stream(stream, deduplicate=False)._jdf.queryExecution().analyzed().toString()
+    assert "WithState" in decoded_stream(stream)._jdf.queryExecution().analyzed().toString()
+    assert "WithState" not in decoded_stream(stream, deduplicate=False)._jdf.queryExecution().analyzed().toString()
     run_available(archive.start_archive(stream, sink, ckpt, deduplicate=False))
     topic_rows(spark, 30, 50).repartition(2).write.mode("append").parquet(landing)
     run_available(archive.start_archive(topic_stream(spark, landing), sink, ckpt, deduplicate=False))
@@ -141,7 +144,7 @@ def test_scoring_stream_equals_batch(spark):
     rejects = scoring.read_rejects(spark, sink)
     keys = [(r.partition, r.offset) for r in got.collect()]
     assert len(keys) == len(set(keys))
-    decoded = archive.archive_stream(topic_rows(spark, 0, 60))
+    decoded = decode_distinct(topic_rows(spark, 0, 60))
     want = scoring.score_decoded(decoded, model, F.lit("t")).drop("stamp")
     assert sorted(map(tuple, got.drop("stamp").collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert got.count() + rejects.count() == 60
@@ -316,3 +319,74 @@ def test_stages_saved_apart_load_as_one_pipeline(spark):
     a = FE.category_indexer(index).transform(train).collect()
     b = loaded.transform(train).collect()
     assert a == b
+
+
+def test_running_stream_takes_up_a_published_model(spark):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    from somnia.sources.models import ModelStore
+    from somnia.streaming import scoring
+
+    def constant(code):
+        """A made-up model that answers the same class for every record."""
+        return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, CAST({code} AS double) AS prediction FROM __THIS__")])
+
+    root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
+    store = ModelStore(spark, f"{root}/store")
+    with pytest.raises(LookupError):
+        store.current()
+    assert store.publish(constant(1)) == 1
+    record = (
+        '{"Person ID": 1, "Age": 30, "Sleep Duration": 7.0, "Quality of Sleep": 6, "Physical Activity Level": 40,'
+        ' "Stress Level": 4, "Heart Rate": 70, "Daily Steps": 5000}'
+    )
+
+    def arrive(offset):
+        row = [(b"1", record.encode(), "t", 0, offset, dt.datetime(2026, 3, 2), 0)]
+        spark.createDataFrame(row, TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/in")
+
+    arrive(0)
+    query = scoring.start_scoring(topic_stream(spark, f"{root}/in"), store, f"{root}/out", f"{root}/c", available_now=False, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        ModelStore(spark, f"{root}/store/").publish(constant(2))  # by another job
+        arrive(1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = scoring.read_versioned_predictions(spark, f"{root}/out").collect()
+    assert {(r.offset, r.model_version, r.predicted_disorder_index) for r in got} == {(0, 1, 1), (1, 2, 2)}
+
+
+def test_prediction_cells_may_hold_line_breaks(spark):
+    import os
+
+    from somnia.sources.predictions import read_prediction_folder
+
+    root = tempfile.mkdtemp(prefix="pred-", dir=spark.conf.get("spark.checkpoint.dir"))
+    with open(os.path.join(root, "a.csv"), "w", newline="") as fh:
+        fh.write('timestamp,Person ID,Predicted Disorder Name\nt0,1,"two\nlines, ""quoted"""\n"",2, x \n')
+    rows = read_prediction_folder(spark, root)[1].select("line_no", "person_id", "predicted_disorder_name", "stamp").collect()
+    assert sorted(map(tuple, rows)) == [(1, "1", 'two\nlines, "quoted"', "t0"), (2, "2", " x ", None)]
+
+
+def test_offsets_are_taken_once_and_kept_as_ranges(spark):
+    import numpy as np
+
+    from somnia.streaming.offsets import BLOCK, first_arrivals, merged_ranges
+
+    starts, stops = merged_ranges(np.array([0, 10]), np.array([5, 12]), np.array([7, 5, 13, 12]))
+    assert (starts.tolist(), stops.tolist()) == ([0, 7, 10], [6, 8, 14])
+    root = tempfile.mkdtemp(prefix="offsets-", dir=spark.conf.get("spark.checkpoint.dir"))
+    edge = [BLOCK - 1, BLOCK, BLOCK + 1]
+    arrivals = [[*range(50), 3, 3, 60], [*range(40, 60), *edge], [0, 60, 61, *edge]]  # copies within and across batches
+    for offsets in arrivals:
+        rows = [(p, o, None if o % 7 == 0 else f"{p}/{o}".encode()) for p in (0, 1) for o in offsets]
+        spark.createDataFrame(rows, "partition int, offset long, value binary").coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = first_arrivals(folder_stream(spark, f"{root}/in", spark.read.parquet(f"{root}/in").schema))
+        run_available(stream.writeStream.option("checkpointLocation", f"{root}/c").trigger(availableNow=True).start(f"{root}/out"))
+    got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{root}/out").collect())
+    assert [g[:2] for g in got] == [(p, o) for p in (0, 1) for o in [*range(62), *edge]]
+    assert all(value == (None if o % 7 == 0 else f"{p}/{o}".encode()) for p, o, value in got)
