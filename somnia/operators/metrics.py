@@ -9,10 +9,12 @@ predicted c and tp_c pairs with both; N is the number of pairs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 METRIC_NAMES = ("Accuracy", "Precision", "Recall", "F1-Score")
@@ -100,38 +102,50 @@ def metrics_long(report: DataFrame, id_cols: Sequence[str], metric_cols: Sequenc
     return renamed.unpivot(list(id_cols), [name for _, name in metric_cols], "metric", "score")
 
 
-def roc_auc_one_vs_rest(
-    spark: SparkSession, scored: DataFrame, classes: Sequence[int], label: str = "label"
-) -> DataFrame:
+def _won_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per class of a sorted partition: its positives, negatives and twice the pairs whose positive scores higher.
+
+    A pair with equal scores counts once.  Rows are distinct scores, in order.
+    """
+    totals: dict[int, list[int]] = {}
+    for batch in batches:
+        for code, positives, negatives in zip(*(batch.column(name).to_pylist() for name in ("class", "positives", "negatives")), strict=True):
+            total = totals.setdefault(code, [0, 0, 0])
+            total[2] += positives * (2 * total[1] + negatives)
+            total[0] += positives
+            total[1] += negatives
+    part = TaskContext.get().partitionId()
+    rows = [(part, code, *map(Decimal, total)) for code, total in totals.items()]
+    types = [pa.int32(), pa.int32(), *[pa.decimal128(38, 0)] * 3]
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "class", "positives", "negatives", "won"])
+
+
+def roc_auc_one_vs_rest(scored: DataFrame, classes: Sequence[int], label: str = "label") -> DataFrame:
     """Exact area under the ROC curve of each class's probability ``p<c>`` against the rest.
 
-    Uses Spark ML's evaluator with ``numBins=0`` (no down-sampling of the
-    curve), which sorts the scores in a distributed way; tied scores count
-    half.  Classes without positives or without negatives have no row.
+    The area is the share of (positive, negative) pairs whose positive has the
+    higher score, ties counting half.  The scores of all classes are sorted
+    together, in one shuffle; every part counts its own pairs, and the few
+    totals of the parts give the pairs between parts.  Classes without
+    positives or without negatives have no row; rows without a label are left
+    out.
     """
-    counts = {
-        r["c"]: (r["pos"], r["neg"])
-        for r in scored.select(
-            F.explode(F.array(*[F.lit(c) for c in classes])).alias("c"), label
-        )
-        .groupBy("c")
-        .agg(
-            F.sum(F.when(F.col(label) == F.col("c"), 1).otherwise(0)).alias("pos"),
-            F.sum(F.when(F.col(label) != F.col("c"), 1).otherwise(0)).alias("neg"),
-        )
-        .collect()
-    }
-    rows = []
-    for c in classes:
-        pos, neg = counts.get(c, (0, 0))
-        if not pos or not neg:
-            continue
-        ev = BinaryClassificationEvaluator(
-            rawPredictionCol="score", labelCol="is_pos", metricName="areaUnderROC", numBins=0
-        )
-        data = scored.select(
-            F.col(f"p{c}").cast("double").alias("score"),
-            (F.col(label) == F.lit(c)).cast("double").alias("is_pos"),
-        )
-        rows.append((int(c), int(pos), int(neg), float(ev.evaluate(data))))
-    return spark.createDataFrame(rows, "class int, positives long, negatives long, auc double")
+    scores = F.array(*[F.struct(F.lit(int(c)).alias("class"), F.col(f"p{c}").cast("double").alias("score")) for c in classes])
+    rows = scored.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), F.inline(scores))
+    own = F.col("label") == F.col("class")
+    counted = rows.repartitionByRange("class", "score").groupBy("class", "score").agg(
+        F.count_if(own).alias("positives"), F.count_if(~own).alias("negatives")
+    )
+    total = "decimal(38,0)"
+    parts = counted.sortWithinPartitions("class", "score").mapInArrow(
+        _won_pairs, f"part int, class int, positives {total}, negatives {total}, won {total}"
+    )
+    earlier = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("negatives").over(earlier), F.lit(0)).cast("double")
+    won = F.col("won").cast("double") / 2 + F.col("positives").cast("double") * lower
+    found = parts.withColumn("won", won).groupBy("class").agg(
+        F.sum("positives").cast("long").alias("positives"), F.sum("negatives").cast("long").alias("negatives"), F.sum("won").alias("won")
+    )
+    area = F.col("won") / F.col("positives").cast("double") / F.col("negatives")
+    return found.where("positives > 0 and negatives > 0").select("class", "positives", "negatives", area.alias("auc"))

@@ -382,17 +382,8 @@ def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact one-vs-rest ROC AUC of each class's logistic probability on held-out persons.
-
-    The held-out predictions are persisted while the per-class areas are
-    computed (one distributed sort each), then released; the result holds
-    one row per class.
-    """
-    preds = logistic_multinomial_fit(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return ME.roc_auc_one_vs_rest(spark, preds, [c for c, _ in HEALTH.label_names])
-    finally:
-        preds.unpersist()
+    """Exact one-vs-rest ROC AUC of each class's logistic probability on held-out persons."""
+    return ME.roc_auc_one_vs_rest(logistic_multinomial_fit(spark, data_dir), [c for c, _ in HEALTH.label_names])
 
 
 # Reference SQL (DuckDB) for the deterministic jobs above.

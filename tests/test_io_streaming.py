@@ -390,3 +390,20 @@ def test_offsets_are_taken_once_and_kept_as_ranges(spark):
     got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{root}/out").collect())
     assert [g[:2] for g in got] == [(p, o) for p in (0, 1) for o in [*range(62), *edge]]
     assert all(value == (None if o % 7 == 0 else f"{p}/{o}".encode()) for p, o, value in got)
+
+
+def test_forms_wait_for_the_earliest_prediction_in_time(spark):
+    from somnia.streaming import answers
+
+    def at(second):
+        return dt.datetime(2026, 3, 2, 12) + dt.timedelta(seconds=second)
+
+    root = tempfile.mkdtemp(prefix="answers-", dir=spark.conf.get("spark.checkpoint.dir"))
+    asked = [(1, 7, at(0)), (2, 7, at(9)), (3, 8, at(0)), (None, answers.NOBODY, at(9000))]
+    given = [(7, at(10), 21), (7, at(10), 20), (7, at(12), 5), (8, at(11), 22), (answers.NOBODY, at(9000), None)]
+    spark.createDataFrame(asked, "submission_id long, person_id long, submitted_at timestamp").write.parquet(f"{root}/asked")
+    spark.createDataFrame(given, "person_id long, predicted_at timestamp, answer_id long").write.parquet(f"{root}/given")
+    streams = [folder_stream(spark, f"{root}/{name}", spark.read.parquet(f"{root}/{name}").schema) for name in ("asked", "given")]
+    run_available(answers.start_awaiting(*streams, f"{root}/out", f"{root}/c"))
+    got = {r.submission_id: (r.predicted_at, r.answer_id) for r in answers.read_answers(spark, f"{root}/out").collect()}
+    assert got == {1: (at(10), 20), 2: (at(10), 20), 3: (None, None)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from somnia.operators import metrics as ME
@@ -68,7 +70,7 @@ def test_roc_auc_counts_ties_half(spark):
     # Positives scored 0.4 and 0.8 against negatives 0.1, 0.4 and 0.9: 3.5 of 6 pairs.
     rows = [(1, 0.4, 0.6), (1, 0.8, 0.2), (0, 0.1, 0.9), (0, 0.4, 0.6), (0, 0.9, 0.1)]
     scored = spark.createDataFrame(rows, "label int, p1 double, p0 double")
-    out = {r["class"]: r for r in ME.roc_auc_one_vs_rest(spark, scored, [0, 1]).collect()}
+    out = {r["class"]: r for r in ME.roc_auc_one_vs_rest(scored, [0, 1]).collect()}
     assert abs(out[1]["auc"] - 3.5 / 6) < 1e-12
     assert out[1]["positives"] == 2 and out[1]["negatives"] == 3
     # Brute force over all pairs for class 0.
@@ -76,3 +78,21 @@ def test_roc_auc_counts_ties_half(spark):
     neg = [p0 for lab, _, p0 in rows if lab != 0]
     want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
     assert abs(out[0]["auc"] - want) < 1e-12
+
+
+def test_roc_auc_over_several_partitions_equals_all_pairs(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice([0, 1, 1, 2, None]), *[rng.randrange(60) / 59 for _ in range(4)]) for _ in range(500)]
+    scored = spark.createDataFrame(rows, "label int, p0 double, p1 double, p2 double, p3 double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        areas = ME.roc_auc_one_vs_rest(scored, [0, 1, 2, 3])
+        assert areas._jdf.queryExecution().executedPlan().toString().count("rangepartitioning") == 1
+        got = {r["class"]: r.auc for r in areas.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(got) == {0, 1, 2}
+    for c, area in got.items():
+        own = [r[1 + c] for r in rows if r[0] == c]
+        rest = [r[1 + c] for r in rows if r[0] not in (c, None)]
+        assert abs(area - sum((a > b) + 0.5 * (a == b) for a in own for b in rest) / (len(own) * len(rest))) < 1e-12
