@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from somnia.plans import forms, history, logs, survey, training
+from somnia.plans import cleaning, forms, history, logs, survey, training
 
 CASES = [
     (survey.survey_pandas_null_tokens, survey.SURVEY_NULL_TOKENS_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (survey.feature_keyed_split, survey.FEATURE_KEYED_SPLIT_SQL),
     (survey.holdout_overlap_audit, survey.HOLDOUT_OVERLAP_SQL),
     (survey.survey_csv_round_trip, survey.SURVEY_CSV_ROUND_TRIP_SQL),
+    (cleaning.harmonize_survey_spellings, cleaning.HARMONIZED_SURVEY_SQL),
     (training.category_frequency_index, training.CATEGORY_INDEX_SQL),
     (training.category_index_apply, training.CATEGORY_INDEX_APPLY_SQL),
     (training.assembled_feature_columns, training.ASSEMBLED_FEATURES_SQL),
