@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnia.llm.components import connected_components
-from somnia.llm.tables import array_total
+from somnia.llm.tables import array_total, unused_name
 from somnia.llm.text import hashed_words, mix, shingle_hashes
 from somnia.operators.joins import bounded_broadcast
 from somnia.session import stored
@@ -375,5 +375,6 @@ def keep_one_per_class(docs: DataFrame, threshold: float = SIMILARITY) -> DataFr
 
     All columns are kept; rows without an id are kept as they are.
     """
-    others = near_duplicate_classes(docs, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(others, docs["doc_id"] == F.col("_copy_id"), "left_anti")
+    copy_id = unused_name(docs, "_copy_id")
+    others = near_duplicate_classes(docs, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias(copy_id))
+    return docs.join(others, docs["doc_id"] == F.col(copy_id), "left_anti")

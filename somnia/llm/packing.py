@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from somnia.llm.tables import unused_name
 from somnia.llm.text import WORDS_AND_MARKS, hashed_words
 
 BUCKETS = 16
@@ -116,15 +117,16 @@ def pack_batches(
         bucket = F.when(F.col("n_tokens") <= bounds[i], F.lit(i)).otherwise(bucket)
 
     def of_bucket(values) -> Column:
-        return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("_bucket") + 1)
+        return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(bucket_name) + 1)
 
+    bucket_name, group_name = unused_name(counted, "_bucket"), unused_name(counted, "_group")
     groups = of_bucket(-(-int(n) // GROUP) or 1 for n in held)
-    places = counted.withColumn("_bucket", bucket).withColumn("_group", F.pmod(F.xxhash64("doc_id", "n_tokens"), groups))
-    number = F.row_number().over(Window.partitionBy("_bucket", "_group").orderBy("n_tokens", "doc_id")) - 1
+    places = counted.withColumn(bucket_name, bucket).withColumn(group_name, F.pmod(F.xxhash64("doc_id", "n_tokens"), groups))
+    number = F.row_number().over(Window.partitionBy(bucket_name, group_name).orderBy("n_tokens", "doc_id")) - 1
     batch = F.floor(number / of_bucket(max(1, batch_tokens // max(b, 1)) for b in bounds))
     return places.select(
         *[c for c in docs.columns if c not in added],
         "n_tokens",
         of_bucket(bounds).cast("long").alias("padded_tokens"),
-        F.concat_ws("-", "_bucket", "_group", batch).alias("batch"),
+        F.concat_ws("-", bucket_name, group_name, batch).alias("batch"),
     )

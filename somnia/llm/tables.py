@@ -24,6 +24,14 @@ def spread_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     return df if n <= most else df.where(F.pmod(F.xxhash64(key), F.lit(n)) < most)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def array_total(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray], length: int) -> np.ndarray:
     """Sum over all tasks of the fixed-length array that ``count`` makes of a task's rows.
 
