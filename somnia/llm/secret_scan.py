@@ -1,6 +1,6 @@
 """Find secrets in texts: fixed patterns, and a character network over all other candidates.
 
-A candidate is any long run of key-like characters with a digit in it.  A
+A candidate is any long run of key-like characters.  A
 convolutional network reads the whole candidate with the text around it.  It
 learns from labelled findings, its probabilities are calibrated, and its
 threshold keeps a required share of the labelled secrets.
@@ -26,13 +26,16 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
 
 CONTEXT = 24
 WIDTH = 5
 FILTERS = 16
 CHANNELS = 8
 MAX_FINDINGS = 10_000
+# Longest candidate to learn from; longer ones are judged all the same.
+LONGEST_LEARNT = 4096
+# Characters of a candidate that are read at once.
+SLICE = 1 << 14
 LEAST_RECALL = 0.98
 FINDING = "struct<kind: string, start: int, end: int>"
 
@@ -53,7 +56,7 @@ def in_order(found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
 def touched(spans: list[tuple[int, int]], known: list[tuple[str, int, int]]) -> np.ndarray:
@@ -71,18 +74,15 @@ def window(text: str, start: int, end: int) -> str:
     return text[max(0, start - CONTEXT) : start].rjust(CONTEXT, "\0") + text[start:end] + text[end : end + CONTEXT].ljust(CONTEXT, "\0")
 
 
-def _channels(windows: list[str]) -> list[np.ndarray]:
-    """Per window, a row for each character: its class in ``CHANNELS`` flags."""
-    out = []
-    for text in windows:
-        code = np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 255)
-        inside = np.zeros(len(code), bool)
-        inside[CONTEXT : len(code) - CONTEXT] = True
-        folded = code | 32
-        digit, letter = (code >= 48) & (code <= 57), (folded >= 97) & (folded <= 122)
-        flags = [inside, digit, letter, letter & (folded > 102), ~digit & ~letter & (code > 32), (code == 58) | (code == 61), (code == 34) | (code == 39), code <= 32]
-        out.append(np.stack(flags, 1).astype(np.float64))
-    return out
+def _flags(text: str, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """A row for each character of a window from ``start`` to ``stop``: its class in ``CHANNELS`` flags."""
+    code = np.minimum(np.frombuffer(text[start:stop].encode("utf-32-le"), np.uint32), 255)
+    place = start + np.arange(len(code))
+    inside = (place >= CONTEXT) & (place < len(text) - CONTEXT)
+    folded = code | 32
+    digit, letter = (code >= 48) & (code <= 57), (folded >= 97) & (folded <= 122)
+    flags = [inside, digit, letter, letter & (folded > 102), ~digit & ~letter & (code > 32), (code == 58) | (code == 61), (code == 34) | (code == 39), code <= 32]
+    return np.stack(flags, 1).astype(np.float64)
 
 
 @dataclass
@@ -100,27 +100,33 @@ class SecretNetwork:
         patches = np.lib.stride_tricks.sliding_window_view(flags, WIDTH, axis=0).reshape(len(flags) - WIDTH + 1, -1)
         return patches, np.maximum(patches @ self.filters + self.shift, 0)
 
-    def logit(self, flags: np.ndarray) -> float:
-        _, h = self._responses(flags)
-        return float(np.concatenate([h.max(0), h.mean(0)]) @ self.output + self.bias)
+    def logit(self, window: str) -> float:
+        """The output for a whole window, read in slices, so that memory does not grow with its length."""
+        places = len(window) - WIDTH + 1
+        most, total = np.zeros(FILTERS), np.zeros(FILTERS)
+        for start in range(0, places, SLICE):
+            _, h = self._responses(_flags(window, start, min(start + SLICE, places) + WIDTH - 1))
+            most, total = np.maximum(most, h.max(0)), total + h.sum(0)
+        return float(np.concatenate([most, total / places]) @ self.output + self.bias)
 
     def probabilities(self, windows: list[str]) -> np.ndarray:
-        logits = np.array([self.logit(flags) for flags in _channels(windows)])
+        logits = np.array([self.logit(window) for window in windows])
         return 1 / (1 + np.exp(-np.clip(logits / self.temperature, -30, 30)))
 
 
 def fit_secret_network(windows: list[str], secret: np.ndarray, epochs: int = 8, seed: int = 3) -> SecretNetwork:
     """Fit on four fifths of the labelled findings; the rest set the temperature and the threshold.
 
-    The threshold is the largest that still finds ``LEAST_RECALL`` of the
-    secrets set aside.  With fewer than two classes nothing passes.
+    The threshold is one half, or lower where it takes that to find
+    ``LEAST_RECALL`` of the secrets set aside.  With fewer than two classes
+    nothing passes.
     """
     rng = np.random.default_rng(seed)
     net = SecretNetwork(rng.normal(0, 0.2, (CHANNELS * WIDTH, FILTERS)), np.zeros(FILTERS), np.zeros(2 * FILTERS), 0.0)
     if len(np.unique(secret)) < 2:
         net.threshold = np.inf
         return net
-    flags = _channels(windows)
+    flags = [_flags(window) for window in windows]
     order = rng.permutation(len(flags))
     held, own = order[: len(flags) // 5], order[len(flags) // 5 :]
     rate = 0.05
@@ -141,11 +147,11 @@ def fit_secret_network(windows: list[str], secret: np.ndarray, epochs: int = 8,
         rate *= 0.7
     if len(held) == 0:
         return net
-    logits = np.array([net.logit(flags[i]) for i in held])
+    logits = np.array([net.logit(windows[i]) for i in held])
     net.temperature = float(min(np.geomspace(0.25, 8, 41), key=lambda t: np.mean(np.logaddexp(0, logits / t) - secret[held] * logits / t)))
     positive = np.sort(net.probabilities([windows[i] for i in held if secret[i]]))
     if len(positive):
-        net.threshold = float(max(0.5, positive[int((1 - LEAST_RECALL) * len(positive))]))
+        net.threshold = float(min(0.5, positive[int((1 - LEAST_RECALL) * len(positive))]))
     return net
 
 
@@ -156,7 +162,7 @@ def labelled_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> tupl
     def label(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            spans = candidates(text or "")
+            spans = [(a, b) for a, b in candidates(text or "") if b - a <= LONGEST_LEARNT]
             known = pattern_findings(text) if spans else []
             secret = touched(spans, known)
             rows.append([{"window": window(text, a, b), "secret": bool(yes)} for (a, b), yes in zip(spans, secret, strict=True)])
@@ -173,7 +179,8 @@ def secret_findings(text: Column, network: SecretNetwork) -> Column:
 
     ``start`` and ``end`` count characters, end exclusive.  Findings of the
     fixed patterns always stay; the network adds candidates, of kind
-    ``model``, that none of them touches.  A null text has no secrets.
+    ``model``, that none of them touches.  A null text has no secrets; texts
+    and candidates of any length are read whole.
     """
 
     @F.arrow_udf(f"array<{FINDING}>")
