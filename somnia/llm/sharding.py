@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from somnia.session import stored
+
 SHARD_BYTES = 16 << 20
 KEY_BITS = 62
 # Bits looked at in one pass over the rows of oversized shards.
@@ -75,11 +77,15 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     holds a single text that does.  Columns of ``docs`` that carry one of the
     three names are replaced.  Rows without an id, and rows that repeat one,
     are spread like all others.  An empty table gives an empty result.
+
+    A row's place can change each time ``docs`` is computed, so the rows are
+    stored with their keys before shards are sized.
     """
     added = ("shard", "shard_bytes", "n_bytes")
     size = F.coalesce(F.octet_length(docs["text"]), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", size.alias("n_bytes")).select("n_bytes", hash_key().alias("key"))
-    directory = shard_directory(rows, max_bytes)
+    own = [docs[c] for c in docs.columns if c not in added]
+    keyed = stored(docs.select(F.struct(*own).alias("doc"), size.alias("n_bytes"), hash_key().alias("key")), "keyed-documents")
+    directory = shard_directory(keyed.select("n_bytes", "key"), max_bytes)
     starts = np.array([key for key, _, _ in directory], np.int64)
     names = pa.array([f"{key >> (KEY_BITS - depth):0{depth}b}" if depth else "-" for key, depth, _ in directory], pa.string())
     sizes = pa.array([size for _, _, size in directory], pa.int64())
@@ -89,9 +95,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         at = pa.array(np.searchsorted(starts, keys.to_numpy(zero_copy_only=False), side="right") - 1)
         return pa.StructArray.from_arrays([names.take(at), sizes.take(at)], ["shard", "shard_bytes"])
 
-    own = [docs[c] for c in docs.columns if c not in added]
-    placed = docs.select(*own, size.alias("n_bytes"), place(hash_key()).alias("shard"))
-    return placed.select(*[c for c in docs.columns if c not in added], "shard.shard", "shard.shard_bytes", "n_bytes")
+    placed = keyed.select("doc", "n_bytes", place("key").alias("shard"))
+    return placed.select("doc.*", "shard.shard", "shard.shard_bytes", "n_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
