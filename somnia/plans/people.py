@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +28,32 @@ _WRITTEN_ID = rf'(?i)"{HEALTH.wire(HEALTH.key)}"\s*:\s*"?([+-]?(?:[0-9]+(?:\.[0-
 def latest_known(records: DataFrame, key: str, order: tuple[str, ...], fields: tuple[tuple[str, T.DataType], ...]) -> DataFrame:
     """One row per ``key``: each field at its last known value by ``order``, ``updated_at`` and the number of ``records``.
 
-    Each field is a maximum of (order, value) over the records that know it,
-    so a key with a large share of all records is reduced before the shuffle.
+    No two different records of a key may be equal in ``order``.  The last
+    complete record outdates all complete ones before it, so it is kept whole.
+    Only incomplete records are compared field by field, each field as a
+    maximum of (order, value).  A key with a large share of all records is
+    thereby reduced before the shuffle, which carries the order once for a
+    complete record and not with every field.
     """
+    names = [name for name, _ in fields]
 
-    def last(name: str, dtype: T.DataType) -> Column:
+    def is_known(name: str, dtype: T.DataType) -> Column:
         missing = F.col(name).isNull() | (F.col(name) == MISSING_TEXT) if isinstance(dtype, T.StringType) else is_missing_number(F.col(name))
-        return F.max(F.when(~missing, F.struct(*order, name)))[name].alias(name)
-
-    return records.groupBy(key).agg(
-        *[last(name, dtype) for name, dtype in fields], F.max(order[0]).alias("updated_at"), F.count(F.lit(1)).alias("records")
+        return ~missing
+
+    def last(name: str) -> Column:
+        of_complete = F.struct(*[F.col("complete")[c].alias(c) for c in (*order, name)])
+        return F.greatest(of_complete, F.col(f"last_{name}"))[name].alias(name)
+
+    known = {name: is_known(name, dtype) for name, dtype in fields}
+    complete = reduce(and_, known.values())
+    found = records.groupBy(key).agg(
+        F.max(F.when(complete, F.struct(*order, *names))).alias("complete"),
+        *[F.max(F.when(~complete & known[name], F.struct(*order, name))).alias(f"last_{name}") for name in names],
+        F.max(order[0]).alias("updated_at"),
+        F.count(F.lit(1)).alias("records"),
     )
+    return found.select(key, *[last(name) for name in names], "updated_at", "records")
 
 
 def current_person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

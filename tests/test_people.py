@@ -6,12 +6,14 @@ import math
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import types as T
+
 from somnia.operators.spellings import replace_spellings, spelling_changes
 from somnia.plans.ablation import BASE, compare_feature_sets, feature_sets, pressure_rows
 from somnia.plans.intake import decode_topic_messages, scorable_messages
 from somnia.plans.logs import coerce_logged_ids, prediction_files_scan
 from somnia.plans.forms import normalize_form_submissions
-from somnia.plans.people import OWNERS, PROFILE_FIELDS, current_person_profiles, erase_person
+from somnia.plans.people import OWNERS, PROFILE_FIELDS, current_person_profiles, erase_person, latest_known
 from somnia.plans.service import COUNTS, daily_service_report, log_days
 from somnia.operators.splits import keyed_split
 from somnia.plans.survey import SEED, TRAIN_SHARE, survey
@@ -36,6 +38,37 @@ def test_profiles_keep_each_fields_latest_known_value(spark, small_dir):
     assert {r["person_id"]: r.asDict() for r in current_person_profiles(spark, small_dir).collect()} == want
 
 
+FIELDS = (("age", T.IntegerType()), ("sleep", T.DoubleType()), ("job", T.StringType()))
+RECORD = "person long, at long, offset long, age int, sleep double, job string"
+
+
+def test_gaps_never_hide_older_values(spark):
+    # Records made up for this test.
+    rows = [
+        (1, 1, 0, 30, 7.0, "Nurse"), (1, 2, 0, None, 6.0, "NaN"), (1, 3, 0, 31, 8.0, "Cook"), (1, 4, 0, 32, math.nan, None),
+        (2, 5, 1, None, 5.0, "Clerk"), (2, 5, 2, 40, None, None), (2, 4, 9, 39, 4.0, ""),
+        (3, 1, 0, None, math.nan, "NaN"), (3, None, None, 50, None, None),
+        (None, 1, 0, 20, 7.5, "Nurse"), (None, 2, 0, None, None, "nan"),
+    ]
+    found = latest_known(spark.createDataFrame(rows, RECORD), "person", ("at", "offset"), FIELDS)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 32, 8.0, "Cook", 4, 4), (2, 40, 5.0, "Clerk", 5, 3), (3, 50, None, None, 1, 2), (None, 20, 7.5, "nan", 2, 2),
+    }
+    assert latest_known(spark.createDataFrame([], RECORD), "person", ("at", "offset"), FIELDS).collect() == []
+
+
+def test_complete_records_are_shuffled_with_one_order(spark):
+    wide = tuple((f"f{n}", T.IntegerType()) for n in range(20))
+    rows = spark.range(1000).selectExpr("-id as person", "id as at", "id as offset", *[f"cast(id as int) as {name}" for name, _ in wide])
+    found = latest_known(rows, "person", ("at", "offset"), wide)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().executedPlan()
+    while "Exchange" not in plan.nodeName():
+        plan = plan.plan() if "QueryStage" in plan.nodeName() else plan.children().head()
+    # 20 fields and one order take 8 bytes a value; an order for every field would take 60 values and more.
+    assert plan.metrics().apply("dataSize").value() < 1000 * 8 * 60
+
+
 def test_erasure_removes_the_persons_rows_and_nothing_else(spark, small_dir, tmp_path):
     counts = {r["table_name"]: r for r in erase_person(spark, small_dir, 7, str(tmp_path)).collect()}
     assert set(counts) == set(OWNERS)
