Take only long words out of texts when counting words for spelling forms

Symptom: op12_spelling_forms took 665 s of task time per input GB, 545 of them JVM CPU.
Evidence: 261 of its task seconds over 0.51 GB went into the stage that counts words, which lower-cased every text, split it into all its words and only then dropped the short ones.
Fix: word_counts extracts just the runs of letters that are long enough, and lower-cases only those.
Effect: at 0.6 GB of input CPU 723 -> 607 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5279 -> 3660 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 103 -> 72 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 340 -> 308 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -39,8 +39,8 @@ _TILE = ["length", "side", "half", "low", "high"]
 
 def word_counts(texts: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
     """``(word, n)``: maximal runs of letters in ``text``, A-Z lower-cased, that are long and frequent enough."""
-    runs = F.split(F.translate("text", _UPPER, _LOWER), f"[^{LETTERS}]+")
-    words = texts.select(F.explode(runs).alias("word")).where(F.char_length("word") >= least_length)
+    long = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{least_length},}}"), F.lit(0))
+    words = texts.select(F.explode(long).alias("word")).select(F.translate("word", _UPPER, _LOWER).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from somnia.llm.spelling import spelling_variants
+from somnia.llm.spelling import spelling_variants, word_counts
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -51,6 +51,16 @@ def test_equals_comparison_of_every_two_words(documents, part_words):
     assert variants(documents(list(enumerate(texts))), part_words=part_words) == want
 
 
+def test_short_words_are_left_in_their_text(documents):
+    texts = ["a Banana, of the banana-tree: ÉCLAIR éclair", "BANANA1banana banan", "banana", "", None]
+    counts = word_counts(documents(list(enumerate(texts))), least_count=1)
+    assert {tuple(r) for r in counts.collect()} == {("banana", 5), ("Éclair", 1), ("éclair", 1)}
+    plan = counts._jdf.queryExecution().executedPlan().executedPlan()
+    while plan.nodeName() != "Generate":
+        plan = plan.plan() if "QueryStage" in plan.nodeName() else plan.children().head()
+    assert plan.metrics().apply("numOutputRows").value() == 7
+
+
 def test_forms_lead_to_a_root(documents):
     text = "banana " * 130 + "bananas " * 26 + "bananass " * 5 + "orange " * 5
     found = {w: (form, root) for w, _, _, form, _, root in variants(documents([(1, text), (1, None)]))}
